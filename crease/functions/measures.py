@@ -38,9 +38,20 @@ def innings_runs() -> Column:
     return F.coalesce(F.col("runs_scored"), F.lit(0)) + F.coalesce(F.col("extra_runs"), F.lit(0))
 
 
-def is_legal_ball() -> Column:
-    """Neither a wide nor a no-ball; null counts as 0."""
-    return (F.coalesce(F.col("wides"), F.lit(0)) == 0) & (F.coalesce(F.col("noballs"), F.lit(0)) == 0)
+def is_legal_ball(nulls_as_zero: bool = True) -> Column:
+    """Neither a wide nor a no-ball.
+
+    With ``nulls_as_zero`` a null wides or noballs counts as 0; otherwise a
+    row with either null is not a legal ball.
+    """
+    if nulls_as_zero:
+        return (F.coalesce(F.col("wides"), F.lit(0)) == 0) & (F.coalesce(F.col("noballs"), F.lit(0)) == 0)
+    return F.coalesce((F.col("wides") == 0) & (F.col("noballs") == 0), F.lit(False))
+
+
+def not_a_wide() -> Column:
+    """A ball the striker faced: wides = 0 (a null wides is not counted)."""
+    return F.coalesce(F.col("wides") == 0, F.lit(False))
 
 
 def is_dismissal() -> Column:

@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 DELIVERY_KEY = ("match_id", "innings_no", "over_id", "ball_id")
 
 
-def latest_per_key(df: DataFrame, key: tuple[str, ...] | list[str], arrival: str = "ingested_at") -> DataFrame:
+def latest_per_key(
+    df: DataFrame,
+    key: tuple[str, ...] | list[str],
+    arrival: str = "ingested_at",
+    cluster_by: str | None = None,
+) -> DataFrame:
     """Keep one row per key: the latest by ``arrival``.
 
     Ties between distinct rows arriving at the same instant are broken by the
@@ -25,6 +30,11 @@ def latest_per_key(df: DataFrame, key: tuple[str, ...] | list[str], arrival: str
     others = [c for c in df.columns if c not in key and c != arrival]
     order = [F.col(arrival).desc_nulls_last()] + [F.col(c).desc_nulls_last() for c in others]
     w = Window.partitionBy(*key).orderBy(*order)
+    if cluster_by is not None:
+        # Hash-partitioning on one key column also clusters the full key, so
+        # the window adds no exchange of its own and later aggregates on that
+        # column reuse the same partitioning.
+        df = df.repartition(cluster_by)
     return df.withColumn("_version", F.row_number().over(w)).where(F.col("_version") == 1).drop("_version")
 
 
@@ -33,8 +43,11 @@ def resolve_deliveries(balls: DataFrame) -> DataFrame:
 
     One row per (match_id, innings_no, over_id, ball_id), all input columns
     unchanged. Idempotent: resolving resolved deliveries changes nothing.
+    Deliveries are hash-partitioned by match_id (a match holds a few hundred
+    rows, so no partition can run hot), which also serves every later
+    aggregate by match or innings without another shuffle.
     """
-    return latest_per_key(balls, DELIVERY_KEY).select(*balls.columns)
+    return latest_per_key(balls, DELIVERY_KEY, cluster_by="match_id").select(*balls.columns)
 
 
 def distinct_copies(df: DataFrame) -> DataFrame:
