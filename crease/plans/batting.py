@@ -35,9 +35,36 @@ def batting_totals(balls: DataFrame, by_season: bool = True) -> DataFrame:
     )
 
 
-def season_batting(balls: DataFrame, players: DataFrame) -> DataFrame:
-    """Runs and valid balls per batsman per season."""
-    named = name_players(batting_totals(balls), players, "batsman")
+def all_season_totals(balls: DataFrame) -> DataFrame:
+    """Batting totals per (season, striker), null season kept.
+
+    Season figures filter it and career figures re-aggregate it, so one scan
+    of the deliveries serves every batting answer of a refresh.
+    """
+    return balls.groupBy("season", F.col("striker").alias("player_id")).agg(
+        F.sum("runs_scored").alias("runs"),
+        F.count_if(valid_ball() == 1).alias("balls"),
+    )
+
+
+def _season_totals(balls: DataFrame | None, totals: DataFrame | None) -> DataFrame:
+    if totals is not None:
+        return totals.where(F.col("season").isNotNull())
+    return batting_totals(balls)
+
+
+def _career_totals(balls: DataFrame | None, totals: DataFrame | None) -> DataFrame:
+    if totals is not None:
+        return totals.groupBy("player_id").agg(F.sum("runs").alias("runs"), F.sum("balls").alias("balls"))
+    return batting_totals(balls, by_season=False)
+
+
+def season_batting(balls: DataFrame, players: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+    """Runs and valid balls per batsman per season.
+
+    ``totals`` may hold precomputed :func:`all_season_totals`.
+    """
+    named = name_players(_season_totals(balls, totals), players, "batsman")
     return named.select("season", "player_id", "batsman", "runs", "balls")
 
 
@@ -62,8 +89,8 @@ def season_list(matches: DataFrame) -> DataFrame:
     )
 
 
-def _growth(balls: DataFrame, players: DataFrame) -> DataFrame:
-    totals = batting_totals(balls)
+def _growth(balls: DataFrame, players: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+    totals = _season_totals(balls, totals)
     nxt = totals.select(
         (F.col("season") - 1).alias("season"),
         "player_id",
@@ -87,12 +114,12 @@ def _growth(balls: DataFrame, players: DataFrame) -> DataFrame:
 GROWTH_COLUMNS = ["season", "next_season", "player_id", "batsman", "runs", "next_runs", "average_runs", "growth_ratio"]
 
 
-def season_run_growth(balls: DataFrame, players: DataFrame) -> DataFrame:
+def season_run_growth(balls: DataFrame, players: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Run growth of each batsman between consecutive seasons, as a ratio.
 
     growth_ratio = round(next_runs / runs, 2): doubling gives 2.0.
     """
-    return _growth(balls, players).select(*GROWTH_COLUMNS)
+    return _growth(balls, players, totals).select(*GROWTH_COLUMNS)
 
 
 def season_run_growth_pct(balls: DataFrame, players: DataFrame) -> DataFrame:
@@ -102,20 +129,22 @@ def season_run_growth_pct(balls: DataFrame, players: DataFrame) -> DataFrame:
     return g.select(*GROWTH_COLUMNS, pct.alias("growth_pct"))
 
 
-def career_batting(balls: DataFrame, players: DataFrame) -> DataFrame:
+def career_batting(balls: DataFrame, players: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Career runs, valid balls and strike rate (runs per 100 balls)."""
-    t = batting_totals(balls, by_season=False)
+    t = _career_totals(balls, totals)
     t = t.withColumn("strike_rate", round_ratio(F.col("runs") * 100, "balls"))
     return name_players(t, players, "batsman").select("player_id", "batsman", "runs", "balls", "strike_rate")
 
 
-def strike_rate_leaders(balls: DataFrame, players: DataFrame, more_than_balls: int = 100) -> DataFrame:
+def strike_rate_leaders(
+    balls: DataFrame, players: DataFrame, more_than_balls: int = 100, totals: DataFrame | None = None
+) -> DataFrame:
     """Career batting of batsmen with strictly more than ``more_than_balls`` valid balls.
 
     Published best strike rate first. The threshold is applied to the
     aggregate before the name join, so only qualifying batsmen are joined.
     """
-    t = batting_totals(balls, by_season=False).where(F.col("balls") > more_than_balls)
+    t = _career_totals(balls, totals).where(F.col("balls") > more_than_balls)
     t = t.withColumn("strike_rate", round_ratio(F.col("runs") * 100, "balls"))
     named = name_players(t, players, "batsman")
     return named.select("player_id", "batsman", "runs", "balls", "strike_rate").orderBy(

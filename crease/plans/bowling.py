@@ -35,35 +35,62 @@ def bowling_totals(balls: DataFrame, by_season: bool = True) -> DataFrame:
     )
 
 
+def all_season_totals(balls: DataFrame) -> DataFrame:
+    """Bowling totals per (season, bowler), null season kept.
+
+    One scan serves every bowling answer of a refresh: season figures filter
+    it, career figures re-aggregate it.
+    """
+    return balls.groupBy("season", F.col("bowler").alias("player_id")).agg(
+        F.sum("bowler_wicket").alias("wickets"),
+        F.sum(runs_given()).alias("runs_given"),
+        F.count_if(valid_ball() == 1).alias("balls"),
+    )
+
+
+def _season_totals(balls: DataFrame | None, totals: DataFrame | None) -> DataFrame:
+    if totals is not None:
+        return totals.where(F.col("season").isNotNull())
+    return bowling_totals(balls)
+
+
+def _career_totals(balls: DataFrame | None, totals: DataFrame | None) -> DataFrame:
+    if totals is not None:
+        return totals.groupBy("player_id").agg(
+            F.sum("wickets").alias("wickets"), F.sum("runs_given").alias("runs_given"), F.sum("balls").alias("balls")
+        )
+    return bowling_totals(balls, by_season=False)
+
+
 def _with_economy(t: DataFrame) -> DataFrame:
     return t.withColumn("overs", overs_from_balls("balls")).withColumn("economy", economy_from("runs_given", "balls"))
 
 
-def season_wickets(balls: DataFrame, players: DataFrame) -> DataFrame:
+def season_wickets(balls: DataFrame, players: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Wickets per bowler per season; bowlers without a wicket keep a row."""
-    named = name_players(bowling_totals(balls), players, "bowler")
+    named = name_players(_season_totals(balls, totals), players, "bowler")
     return named.select("season", "player_id", "bowler", "wickets")
 
 
-def season_economy(balls: DataFrame, players: DataFrame) -> DataFrame:
+def season_economy(balls: DataFrame, players: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Runs conceded, decimal overs and economy per bowler per season."""
-    named = name_players(_with_economy(bowling_totals(balls)), players, "bowler")
+    named = name_players(_with_economy(_season_totals(balls, totals)), players, "bowler")
     return named.select("season", "player_id", "bowler", "runs_given", "overs", "economy")
 
 
-def career_bowling(balls: DataFrame, players: DataFrame) -> DataFrame:
+def career_bowling(balls: DataFrame, players: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Career runs conceded, decimal overs and economy per bowler."""
-    named = name_players(_with_economy(bowling_totals(balls, by_season=False)), players, "bowler")
+    named = name_players(_with_economy(_career_totals(balls, totals)), players, "bowler")
     return named.select("player_id", "bowler", "runs_given", "overs", "economy")
 
 
-def economy_ranking(balls: DataFrame, players: DataFrame) -> DataFrame:
+def economy_ranking(balls: DataFrame, players: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """All bowlers by career economy, worst first, as published.
 
     economy_rank is 1 + the number of bowlers with a strictly greater economy;
     equal economies share a rank and a null economy has none.
     """
-    ranked = rank_by(career_bowling(balls, players), "economy", descending=True, out="economy_rank")
+    ranked = rank_by(career_bowling(balls, players, totals), "economy", descending=True, out="economy_rank")
     return ranked.orderBy(F.col("economy").desc_nulls_last(), "player_id")
 
 

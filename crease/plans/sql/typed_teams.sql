@@ -1,0 +1,2 @@
+-- Teams as declared.
+select team_id, team_name from teams
