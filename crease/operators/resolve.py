@@ -38,15 +38,23 @@ def latest_per_key(
     return df.withColumn("_version", F.row_number().over(w)).where(F.col("_version") == 1).drop("_version")
 
 
-def resolve_deliveries(balls: DataFrame) -> DataFrame:
+def resolve_deliveries(balls: DataFrame, columns: tuple[str, ...] | list[str] | None = None) -> DataFrame:
     """Drop re-sent copies and keep the latest correction of each ball.
 
-    One row per (match_id, innings_no, over_id, ball_id), all input columns
+    One row per (match_id, innings_no, over_id, ball_id), the input columns
     unchanged. Idempotent: resolving resolved deliveries changes nothing.
+
+    ``columns`` names the columns a caller needs; only those, the key and
+    the arrival time are read and shuffled (the scan prunes the rest), and a
+    tie between versions arriving at the same instant is broken on them, so
+    the choice is stable and differs only in columns nobody reads.
     Deliveries are hash-partitioned by match_id (a match holds a few hundred
     rows, so no partition can run hot), which also serves every later
     aggregate by match or innings without another shuffle.
     """
+    if columns is not None:
+        keep = set(columns) | set(DELIVERY_KEY) | {"ingested_at"}
+        balls = balls.select(*[c for c in balls.columns if c in keep])
     return latest_per_key(balls, DELIVERY_KEY, cluster_by="match_id").select(*balls.columns)
 
 

@@ -20,6 +20,9 @@ from crease.sources.tables import read_table
 # Death overs of a twenty-over innings, and the default workload and list length.
 DEATH_FIRST_OVER, DEATH_LAST_OVER = 16, 20
 
+# Delivery columns read by individual innings.
+INNINGS_OF_BATSMAN = ("striker", "runs_scored", "wides")
+
 
 def batting_averages(balls: DataFrame, players: DataFrame) -> DataFrame:
     """Career runs per dismissal.
@@ -27,7 +30,7 @@ def batting_averages(balls: DataFrame, players: DataFrame) -> DataFrame:
     Dismissals count every row naming the player as player_out (striker or
     non-striker), except retirements hurt.
     """
-    r = resolve_deliveries(balls)
+    r = resolve_deliveries(balls, ("striker", "runs_scored", "wides", "player_out", "out_type"))
     batting = r.groupBy(F.col("striker").alias("player_id")).agg(
         F.sum("runs_scored").alias("runs"), F.count_if(not_a_wide()).alias("balls_faced")
     )
@@ -45,7 +48,7 @@ def batting_averages(balls: DataFrame, players: DataFrame) -> DataFrame:
 
 def bowling_averages(balls: DataFrame, players: DataFrame) -> DataFrame:
     """Career bowling average (runs per wicket) and strike rate (balls per wicket)."""
-    r = resolve_deliveries(balls)
+    r = resolve_deliveries(balls, ("bowler", "bowler_wicket", "runs_scored", "wides", "noballs"))
     t = r.groupBy(F.col("bowler").alias("player_id")).agg(
         F.sum("bowler_wicket").alias("wickets"),
         F.sum(bowler_conceded()).alias("runs_conceded"),
@@ -61,7 +64,7 @@ def bowling_averages(balls: DataFrame, players: DataFrame) -> DataFrame:
 
 def boundary_counts(balls: DataFrame, players: DataFrame) -> DataFrame:
     """Fours and sixes per batsman, and the runs they brought."""
-    r = resolve_deliveries(balls)
+    r = resolve_deliveries(balls, ("striker", "runs_scored"))
     t = r.groupBy(F.col("striker").alias("player_id")).agg(
         F.count_if(F.col("runs_scored") == 4).alias("fours"), F.count_if(F.col("runs_scored") == 6).alias("sixes")
     )
@@ -71,7 +74,7 @@ def boundary_counts(balls: DataFrame, players: DataFrame) -> DataFrame:
 
 def dot_ball_share(balls: DataFrame, players: DataFrame) -> DataFrame:
     """Share of each bowler's legal balls from which no run came."""
-    r = resolve_deliveries(balls)
+    r = resolve_deliveries(balls, ("bowler", "wides", "noballs", "runs_scored", "extra_runs"))
     legal = is_legal_ball(nulls_as_zero=False)
     dot = legal & F.coalesce((F.col("runs_scored") == 0) & (F.col("extra_runs") == 0), F.lit(False))
     t = r.groupBy(F.col("bowler").alias("player_id")).agg(
@@ -83,7 +86,8 @@ def dot_ball_share(balls: DataFrame, players: DataFrame) -> DataFrame:
 
 def batsman_bowler_matchups(balls: DataFrame) -> DataFrame:
     """Balls, runs and dismissals of every batsman against every bowler."""
-    r = resolve_deliveries(balls).where(F.col("striker").isNotNull() & F.col("bowler").isNotNull())
+    cols = ("striker", "bowler", "wides", "runs_scored", "bowler_wicket", "player_out")
+    r = resolve_deliveries(balls, cols).where(F.col("striker").isNotNull() & F.col("bowler").isNotNull())
     out = F.coalesce((F.col("bowler_wicket") == 1) & (F.col("player_out") == F.col("striker")), F.lit(False))
     return r.groupBy("striker", "bowler").agg(
         F.count_if(not_a_wide()).alias("balls"),
@@ -112,7 +116,7 @@ def highest_individual_innings(balls: DataFrame, players: DataFrame, k: int = 10
         F.col("innings_no").asc(),
         F.col("striker").asc(),
     ]
-    top = individual_innings(resolve_deliveries(balls)).orderBy(*order).limit(k)
+    top = individual_innings(resolve_deliveries(balls, INNINGS_OF_BATSMAN)).orderBy(*order).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     named = name_players(ranked.withColumnRenamed("striker", "player_id"), players, "batsman", how="left")
     return named.select("rank", "match_id", "innings_no", "player_id", "batsman", "runs", "balls")
@@ -120,7 +124,7 @@ def highest_individual_innings(balls: DataFrame, players: DataFrame, k: int = 10
 
 def milestone_counts(balls: DataFrame, players: DataFrame) -> DataFrame:
     """Innings, fifties, hundreds and best score per batsman."""
-    inn = individual_innings(resolve_deliveries(balls))
+    inn = individual_innings(resolve_deliveries(balls, INNINGS_OF_BATSMAN))
     t = inn.groupBy(F.col("striker").alias("player_id")).agg(
         F.count(F.lit(1)).alias("innings"),
         F.count_if(F.col("runs").between(50, 99)).alias("fifties"),
@@ -137,7 +141,7 @@ def death_over_economy_leaders(
 
     Only bowlers with at least ``min_balls`` legal death balls qualify.
     """
-    r = resolve_deliveries(balls).where(
+    r = resolve_deliveries(balls, ("bowler", "wides", "noballs", "runs_scored")).where(
         F.col("innings_no").isin(1, 2)
         & F.col("over_id").between(DEATH_FIRST_OVER, DEATH_LAST_OVER)
         & F.col("bowler").isNotNull()
@@ -158,7 +162,7 @@ def death_over_economy_leaders(
 
 def fielding_dismissals(balls: DataFrame, players: DataFrame) -> DataFrame:
     """Catches, run outs and stumpings per fielder."""
-    r = resolve_deliveries(balls).where(F.col("fielders").isNotNull())
+    r = resolve_deliveries(balls, ("fielders", "out_type")).where(F.col("fielders").isNotNull())
     t = r.groupBy(F.col("fielders").alias("player_id")).agg(
         F.count_if(F.col("out_type") == "caught").alias("catches"),
         F.count_if(F.col("out_type") == "run out").alias("run_outs"),
@@ -183,7 +187,7 @@ def age_band_batting(balls: DataFrame, player_match: DataFrame) -> DataFrame:
         .where((F.col("_versions") == 1) & F.col("age").isNotNull())
         .select("match_id", F.col("player_id").alias("striker"), "age")
     )
-    r = resolve_deliveries(balls).join(ages, ["match_id", "striker"])
+    r = resolve_deliveries(balls, INNINGS_OF_BATSMAN).join(ages, ["match_id", "striker"])
     banded = r.withColumn("age_band", (F.floor(F.col("age") / 5) * 5).cast("int"))
     t = banded.groupBy("age_band").agg(F.sum("runs_scored").alias("runs"), F.count_if(not_a_wide()).alias("balls"))
     return t.withColumn("strike_rate", round_ratio(F.col("runs") * 100, "balls"))
@@ -191,7 +195,8 @@ def age_band_batting(balls: DataFrame, player_match: DataFrame) -> DataFrame:
 
 def batting_position_runs(balls: DataFrame) -> DataFrame:
     """Runs, balls faced and strike rate by batting position."""
-    r = resolve_deliveries(balls).where(F.col("striker_batting_position").isNotNull())
+    cols = ("striker_batting_position", "runs_scored", "wides")
+    r = resolve_deliveries(balls, cols).where(F.col("striker_batting_position").isNotNull())
     t = r.groupBy("striker_batting_position").agg(
         F.sum("runs_scored").alias("runs"), F.count_if(not_a_wide()).alias("balls")
     )

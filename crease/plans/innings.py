@@ -19,6 +19,9 @@ from crease.sources.tables import read_table
 # Balls in a full twenty-over innings, for the required run rate.
 BALLS_PER_INNINGS = 120
 
+# Delivery columns read by innings totals.
+INNINGS_COLUMNS = ("team_batting", "runs_scored", "extra_runs", "wides", "noballs", "out_type")
+
 
 def innings_totals(resolved: DataFrame) -> DataFrame:
     """Runs, wickets and legal balls of every (match_id, innings_no)."""
@@ -32,7 +35,7 @@ def innings_totals(resolved: DataFrame) -> DataFrame:
 
 def team_innings_totals(balls: DataFrame) -> DataFrame:
     """Runs, wickets and legal balls of every team innings, after resolution."""
-    return innings_totals(resolve_deliveries(balls)).select(
+    return innings_totals(resolve_deliveries(balls, INNINGS_COLUMNS)).select(
         "match_id", "innings_no", "team_batting", "total_runs", "wickets", "legal_balls"
     )
 
@@ -47,7 +50,7 @@ def _over_totals(resolved: DataFrame) -> DataFrame:
 
 def innings_run_progression(balls: DataFrame) -> DataFrame:
     """Runs and wickets per over, and cumulative through each innings."""
-    overs = _over_totals(resolve_deliveries(balls))
+    overs = _over_totals(resolve_deliveries(balls, INNINGS_COLUMNS))
     w = Window.partitionBy("match_id", "innings_no").orderBy("over_id").rowsBetween(Window.unboundedPreceding, 0)
     return overs.select(
         "match_id",
@@ -66,7 +69,7 @@ def chase_required_rate(balls: DataFrame) -> DataFrame:
     Only matches with deliveries in both innings 1 and 2. The target is the
     first-innings total plus one.
     """
-    resolved = resolve_deliveries(balls).where(F.col("innings_no").isin(1, 2))
+    resolved = resolve_deliveries(balls, INNINGS_COLUMNS).where(F.col("innings_no").isin(1, 2))
     firsts = innings_totals(resolved.where(F.col("innings_no") == 1)).select(
         "match_id", (F.col("total_runs") + 1).alias("target")
     )
@@ -94,7 +97,7 @@ def chase_required_rate(balls: DataFrame) -> DataFrame:
 
 def superover_summary(balls: DataFrame, matches: DataFrame) -> DataFrame:
     """Regular and super-over totals of every match decided by a super over."""
-    totals = innings_totals(resolve_deliveries(balls).where(F.col("innings_no").between(1, 4)))
+    totals = innings_totals(resolve_deliveries(balls, INNINGS_COLUMNS).where(F.col("innings_no").between(1, 4)))
     per_match = totals.groupBy("match_id").agg(
         *[F.max(F.when(F.col("innings_no") == i, F.col("total_runs"))).alias(f"_i{i}") for i in (1, 2, 3, 4)]
     )
@@ -111,7 +114,9 @@ def superover_summary(balls: DataFrame, matches: DataFrame) -> DataFrame:
 
 def venue_first_innings_average(balls: DataFrame, matches: DataFrame) -> DataFrame:
     """Number, mean and best of first-innings totals at each venue."""
-    firsts = innings_totals(resolve_deliveries(balls).where(F.col("innings_no") == 1)).select("match_id", "total_runs")
+    firsts = innings_totals(resolve_deliveries(balls, INNINGS_COLUMNS).where(F.col("innings_no") == 1)).select(
+        "match_id", "total_runs"
+    )
     venues = distinct_copies(matches.select("match_id", "venue_name"))
     return (
         venues.join(firsts, "match_id")
@@ -126,7 +131,8 @@ def venue_first_innings_average(balls: DataFrame, matches: DataFrame) -> DataFra
 
 def phase_run_rates(balls: DataFrame) -> DataFrame:
     """Runs, legal balls and run rate per season, batting team and phase."""
-    r = resolve_deliveries(balls).where(
+    cols = ("season", "team_batting", "runs_scored", "extra_runs", "wides", "noballs")
+    r = resolve_deliveries(balls, cols).where(
         F.col("innings_no").isin(1, 2) & F.col("season").isNotNull() & F.col("team_batting").isNotNull()
     )
     phased = r.withColumn("phase", over_phase()).where(F.col("phase").isNotNull())
@@ -141,7 +147,8 @@ def runs_rollup_season_team(balls: DataFrame) -> DataFrame:
 
     One grouping-sets aggregate (ROLLUP) computes all three levels in one pass.
     """
-    r = resolve_deliveries(balls).where(F.col("season").isNotNull() & F.col("team_batting").isNotNull())
+    cols = ("season", "team_batting", "runs_scored", "extra_runs")
+    r = resolve_deliveries(balls, cols).where(F.col("season").isNotNull() & F.col("team_batting").isNotNull())
     rolled = r.rollup("season", "team_batting").agg(
         F.sum(innings_runs()).alias("runs"),
         F.count(F.lit(1)).alias("deliveries"),
@@ -153,7 +160,8 @@ def runs_rollup_season_team(balls: DataFrame) -> DataFrame:
 
 def extras_by_team(balls: DataFrame) -> DataFrame:
     """Extras conceded by each bowling team per season, by kind and in total."""
-    r = resolve_deliveries(balls).where(F.col("season").isNotNull() & F.col("team_bowling").isNotNull())
+    cols = ("season", "team_bowling", "wides", "noballs", "byes", "legbyes", "penalty", "extra_runs")
+    r = resolve_deliveries(balls, cols).where(F.col("season").isNotNull() & F.col("team_bowling").isNotNull())
     return r.groupBy("season", "team_bowling").agg(
         *[F.sum(c).alias(c) for c in ("wides", "noballs", "byes", "legbyes", "penalty")],
         F.sum("extra_runs").alias("total_extras"),
@@ -162,7 +170,9 @@ def extras_by_team(balls: DataFrame) -> DataFrame:
 
 def dismissal_breakdown(balls: DataFrame) -> DataFrame:
     """Dismissals per season and mode, with each mode's share of the season."""
-    r = resolve_deliveries(balls).where(F.col("season").isNotNull() & (F.col("out_type") != "not out"))
+    r = resolve_deliveries(balls, ("season", "out_type")).where(
+        F.col("season").isNotNull() & (F.col("out_type") != "not out")
+    )
     per_mode = r.groupBy("season", "out_type").agg(F.count(F.lit(1)).alias("dismissals"))
     per_season = per_mode.groupBy("season").agg(F.sum("dismissals").alias("_season_total"))
     return per_mode.join(per_season, "season").select(
@@ -176,7 +186,8 @@ def partnerships(balls: DataFrame) -> DataFrame:
     Gaps and islands inside each innings: a new partnership starts where the
     unordered pair differs from the previous ball's.
     """
-    r = resolve_deliveries(balls).where(F.col("striker").isNotNull() & F.col("non_striker").isNotNull())
+    cols = ("striker", "non_striker", "runs_scored", "extra_runs", "wides", "noballs")
+    r = resolve_deliveries(balls, cols).where(F.col("striker").isNotNull() & F.col("non_striker").isNotNull())
     r = r.select(
         "match_id",
         "innings_no",
