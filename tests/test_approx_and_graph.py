@@ -141,3 +141,53 @@ def test_teammate_components_match_union_find(spark, root):
     expected = {p: smallest[find(p)] for p in parent}
     got = {r["player_id"]: r["component_id"] for r in graphs.teammate_components_at(spark, root).collect()}
     assert got == expected
+
+
+def test_elo_matches_a_plain_replay(spark, root):
+    from crease.functions.dates import parse_mdy_date
+    from crease.plans import ratings
+
+    m = (
+        read_table(spark, root, "matches").distinct()
+        .select(parse_mdy_date("match_date").alias("day"), "match_id", "team1", "team2", "match_winner")
+        .where("day is not null and match_winner is not null")
+        .orderBy("day", "match_id")
+        .toPandas()
+    )
+    rating, played = {}, {}
+    for t1, t2, w in zip(m.team1, m.team2, m.match_winner):
+        ra, rb = rating.get(t1, 1500.0), rating.get(t2, 1500.0)
+        ea = 1 / (1 + 10 ** ((rb - ra) / 400))
+        d = 20 * ((1.0 if w == t1 else 0.0) - ea)
+        rating[t1] = ra + d
+        rating[t2] = rating.get(t2, 1500.0) - d
+        played[t1] = played.get(t1, 0) + 1
+        played[t2] = played.get(t2, 0) + 1
+    got = {r["team"]: (r["rating"], r["matches"]) for r in ratings.team_elo_ratings_at(spark, root).collect()}
+    assert set(got) == set(rating)
+    for t in rating:
+        assert abs(got[t][0] - rating[t]) < 1e-9 and got[t][1] == played[t]
+
+
+def test_elo_replay_over_several_partitions(spark, root):
+    from crease.functions.dates import parse_mdy_date
+    from crease.operators.replay import replay_in_order
+    from crease.plans import ratings
+
+    one = {r["team"]: r["rating"] for r in ratings.team_elo_ratings_at(spark, root).collect()}
+    events = (
+        read_table(spark, root, "matches").distinct()
+        .select(parse_mdy_date("match_date").alias("day"), "match_id", "team1", "team2",
+                (F.col("match_winner") == F.col("team1")).cast("int").alias("s1"), "match_winner")
+        .where("day is not null and match_winner is not null")
+        .drop("match_winner")
+    )
+    # Tiny steps: the state must carry correctly from partition to partition.
+    out = replay_in_order(
+        events, ["day", "match_id"], ratings.elo_step, "team string, rating double, matches bigint",
+        lambda s: [(k, float(v[0]), int(v[1])) for k, v in s.items()], rows_per_step=37,
+    )
+    many = {r["team"]: r["rating"] for r in out.collect()}
+    assert set(one) == set(many)
+    for t in one:
+        assert abs(one[t] - many[t]) < 1e-9
