@@ -12,7 +12,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.plans import batting, bowling, results
@@ -104,30 +104,24 @@ def publish_table(df: DataFrame, target: str, name: str) -> int:
     """Replace published table ``name`` under ``target``; returns rows written.
 
     A whole-table overwrite, so seasons no longer in the answer disappear.
-    Rows are counted while writing.
+    Rows are counted from the written files' footers.
     """
     spec = PUBLISHED[name]
-    seen = Observation(f"publish_{name}_{uuid.uuid4().hex[:8]}")
-    writer = df.select(*spec.columns).observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+    writer = df.select(*spec.columns).write.mode("overwrite")
     if spec.per_season:
         writer = writer.partitionBy("season")
-    writer.parquet(f"{target.rstrip('/')}/{name}")
-    return int(seen.get["rows"])
+    path = f"{target.rstrip('/')}/{name}"
+    writer.parquet(path)
+    return df.sparkSession.read.parquet(path).count()
 
 
 def replace_season(df: DataFrame, target: str, name: str, season: int) -> int:
     """Replace one season of a per-season table, leaving the other seasons as they are."""
     spec = PUBLISHED[name]
     one = df.where(F.col("season") == season).select(*spec.columns)
-    seen = Observation(f"replace_{name}_{season}_{uuid.uuid4().hex[:8]}")
-    (
-        one.observe(seen, F.count(F.lit(1)).alias("rows"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("season")
-        .parquet(f"{target.rstrip('/')}/{name}")
-    )
-    return int(seen.get["rows"])
+    path = f"{target.rstrip('/')}/{name}"
+    one.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("season").parquet(path)
+    return df.sparkSession.read.parquet(path).where(F.col("season") == season).count()
 
 
 def full_refresh(spark: SparkSession, src_root: str, target: str, source_format: str = "parquet") -> DataFrame:
