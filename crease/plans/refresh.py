@@ -1,15 +1,16 @@
 """The daily refresh: recompute the ten published answers and replace them.
 
-Deliveries are scanned twice per refresh (once for batting, once for
-bowling totals per season and player); the totals are checkpointed to the
-session's checkpoint folder, which also cuts their lineage, and every
-season and career answer is derived from them. Per-season answers are one
+Deliveries are scanned once per refresh: batting and bowling totals per
+season and player come out of one aggregate, checkpointed to the session's
+checkpoint folder (which also cuts their lineage), and every season and
+career answer is derived from them. Per-season answers are one
 table each, partitioned by season, so a season read prunes to its folder.
 """
 
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -73,6 +74,8 @@ PUBLISHED: dict[str, Published] = {
     "home_away_win_share": Published(("team_id", "team_name", "home_win", "away_win"), ("team_id",)),
 }
 PER_SEASON = tuple(n for n, p in PUBLISHED.items() if p.per_season)
+# Published tables written at the same time.
+PUBLISH_THREADS = 4
 
 
 def read_inputs(spark: SparkSession, src_root: str, source_format: str = "parquet") -> dict[str, DataFrame]:
@@ -81,11 +84,45 @@ def read_inputs(spark: SparkSession, src_root: str, source_format: str = "parque
     return {n: TYPERS[n](read_source(spark, src_root, n, source_format)) for n in names}
 
 
+def player_season_totals(balls: DataFrame) -> DataFrame:
+    """Batting and bowling totals per (role, season, player) from one scan.
+
+    Each delivery becomes a batting row for its striker and a bowling row
+    for its bowler; one partial-then-final aggregate computes both sets of
+    totals with a single shuffle.
+    """
+    both = balls.select(
+        "season",
+        F.explode(
+            F.array(
+                F.struct(
+                    F.lit("bat").alias("role"), F.col("striker").alias("player_id"),
+                    F.col("runs_scored").alias("runs"), F.lit(None).cast("int").alias("wicket"),
+                    F.lit(None).cast("int").alias("given"),
+                ),
+                F.struct(
+                    F.lit("bowl").alias("role"), F.col("bowler").alias("player_id"),
+                    F.lit(None).cast("int").alias("runs"), F.col("bowler_wicket").alias("wicket"),
+                    (F.col("runs_scored") + F.col("bowler_extras")).alias("given"),
+                ),
+            )
+        ).alias("r"),
+        (F.col("ball_id") < 7).alias("valid"),
+    )
+    return both.groupBy("r.role", "season", "r.player_id").agg(
+        F.sum("r.runs").alias("runs"),
+        F.sum("r.wicket").alias("wickets"),
+        F.sum("r.given").alias("runs_given"),
+        F.count_if("valid").alias("balls"),
+    )
+
+
 def compute_answers(inputs: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The ten published answers as lazy DataFrames over shared, checkpointed totals."""
-    balls, players = inputs["ball_by_ball"], inputs["players"]
-    bat = batting.all_season_totals(balls).checkpoint(eager=True)
-    bowl = bowling.all_season_totals(balls).checkpoint(eager=True)
+    players = inputs["players"]
+    totals = player_season_totals(inputs["ball_by_ball"]).checkpoint(eager=True)
+    bat = totals.where(F.col("role") == "bat").select("season", "player_id", "runs", "balls")
+    bowl = totals.where(F.col("role") == "bowl").select("season", "player_id", "wickets", "runs_given", "balls")
     return {
         "most_winning_team": results.most_winning_team(inputs["matches"]),
         "season_batting": batting.season_batting(None, players, totals=bat),
@@ -132,7 +169,11 @@ def full_refresh(spark: SparkSession, src_root: str, target: str, source_format:
     """
     checkpoint_root(spark)
     answers = compute_answers(read_inputs(spark, src_root, source_format))
-    counts = [(name, publish_table(df, target, name)) for name, df in answers.items()]
+    # The ten writes are independent jobs; running a few at once keeps the
+    # cluster busy while small tables finish.
+    with ThreadPoolExecutor(max_workers=PUBLISH_THREADS) as pool:
+        futures = {name: pool.submit(publish_table, df, target, name) for name, df in answers.items()}
+        counts = [(name, futures[name].result()) for name in answers]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
