@@ -15,6 +15,7 @@ from crease.functions.measures import bowler_conceded, is_legal_ball, not_a_wide
 from crease.functions.rounding import round_ratio
 from crease.operators.resolve import resolve_deliveries
 from crease.plans.naming import name_players
+from crease.plans.quality import clean_player_attributes
 from crease.sources.tables import read_table
 
 # Death overs of a twenty-over innings, and the default workload and list length.
@@ -203,6 +204,32 @@ def batting_position_runs(balls: DataFrame) -> DataFrame:
     return t.withColumn("strike_rate", round_ratio(F.col("runs") * 100, "balls"))
 
 
+def bowling_style_matchups(balls: DataFrame, players: DataFrame) -> DataFrame:
+    """Each batsman's balls, runs, dismissals and strike rate against each bowling style.
+
+    Styles are the bowlers' cleaned bowling_skill ("unknown" when missing or
+    when the bowler is not in players). Deliveries are first reduced to
+    (batsman, bowler) pairs; only those pairs meet the players table, so a
+    busy bowler never makes a skewed join.
+    """
+    pairs = batsman_bowler_matchups(balls)
+    styles = clean_player_attributes(players).select(F.col("player_id").alias("bowler"), "bowling_skill")
+    styled = pairs.join(styles, "bowler", "left").withColumn(
+        "bowling_style", F.coalesce(F.col("bowling_skill"), F.lit("unknown"))
+    )
+    t = styled.groupBy(F.col("striker").alias("player_id"), "bowling_style").agg(
+        F.sum("balls").alias("balls"), F.sum("runs").alias("runs"), F.sum("dismissals").alias("dismissals")
+    )
+    t = t.withColumn("strike_rate", round_ratio(F.col("runs") * 100, "balls"))
+    return name_players(t, players, "batsman").select(
+        "player_id", "batsman", "bowling_style", "balls", "runs", "dismissals", "strike_rate"
+    )
+
+
+def bowling_style_matchups_at(spark: SparkSession, root: str) -> DataFrame:
+    return bowling_style_matchups(read_table(spark, root, "ball_by_ball"), read_table(spark, root, "players"))
+
+
 def batting_averages_at(spark: SparkSession, root: str) -> DataFrame:
     return batting_averages(read_table(spark, root, "ball_by_ball"), read_table(spark, root, "players"))
 

@@ -220,6 +220,28 @@ def player_team_moves(player_match: DataFrame) -> DataFrame:
     )
 
 
+def venue_toss_bias(matches: DataFrame) -> DataFrame:
+    """How often the side batting second (the chasing side) wins at each venue.
+
+    The chasing side is the toss winner when it chose to field, otherwise
+    the other team. Decided matches only (a winner is named); a match with
+    an unknown toss choice is left out.
+    """
+    m = distinct_copies(
+        matches.select("match_id", "venue_name", "team1", "team2", "toss_winner", "toss_name", "match_winner")
+    ).where(F.col("match_winner").isNotNull() & F.col("toss_name").isin("bat", "field"))
+    other = F.when(F.col("toss_winner") == F.col("team1"), F.col("team2")).otherwise(F.col("team1"))
+    chaser = F.when(F.col("toss_name") == "field", F.col("toss_winner")).otherwise(other)
+    t = m.groupBy("venue_name").agg(
+        F.count(F.lit(1)).alias("matches"), F.count_if(F.col("match_winner") == chaser).alias("chasing_wins")
+    )
+    return t.withColumn("chase_win_pct", round_ratio(F.col("chasing_wins") * 100, "matches"))
+
+
+def venue_toss_bias_at(spark: SparkSession, root: str) -> DataFrame:
+    return venue_toss_bias(read_table(spark, root, "matches"))
+
+
 def player_of_match_awards_at(spark: SparkSession, root: str) -> DataFrame:
     return player_of_match_awards(read_table(spark, root, "matches"))
 
