@@ -11,7 +11,6 @@ holds more than one partition.
 
 from __future__ import annotations
 
-import glob
 import math
 import uuid
 from collections.abc import Callable, Iterator
@@ -43,8 +42,8 @@ def replay_in_order(
     parts = max(1, math.ceil(total / rows_per_step))
     folder = f"{checkpoint_root(spark).rstrip('/')}/crease-replay-{uuid.uuid4().hex}"
     events.repartitionByRange(parts, *order).sortWithinPartitions(*order).write.parquet(folder)
-    local = folder[len("file:"):] if folder.startswith("file:") else folder
-    files = sorted(glob.glob(f"{local}/part-*.parquet"))
+    # Part files are numbered in range order; Spark lists them on any file system.
+    files = sorted(spark.read.parquet(folder).inputFiles(), key=lambda f: f.rsplit("/", 1)[-1])
     state: dict = {}
     for path in files:
         carried = state
