@@ -191,3 +191,45 @@ def test_elo_replay_over_several_partitions(spark, root):
     assert set(one) == set(many)
     for t in one:
         assert abs(one[t] - many[t]) < 1e-9
+
+
+def test_quarantine_split_is_the_input(spark, root):
+    from crease.plans.quality import DELIVERY_RULES, quarantine_deliveries
+
+    balls = read_table(spark, root, "ball_by_ball")
+    players = read_table(spark, root, "players")
+    passed, quarantined = quarantine_deliveries(balls, players)
+    back = passed.unionByName(quarantined.drop("failed_rules"))
+    assert back.exceptAll(balls).count() == 0 and balls.exceptAll(back).count() == 0
+    # Each quarantined row names exactly the rules it breaks (checked in pandas).
+    known = set(players.toPandas().player_id)
+    q = quarantined.toPandas()
+    for rec in q.itertuples(index=False):
+        rules = []
+        if rec.striker != rec.striker or rec.striker is None:
+            rules.append("null_striker")
+        if rec.bowler != rec.bowler or rec.bowler is None:
+            rules.append("null_bowler")
+        if rec.striker == rec.striker and rec.striker is not None and rec.striker not in known:
+            rules.append("unknown_striker")
+        if rec.bowler == rec.bowler and rec.bowler is not None and rec.bowler not in known:
+            rules.append("unknown_bowler")
+        if rec.season != rec.season or rec.season is None:
+            rules.append("null_season")
+        if rec.runs_scored != rec.runs_scored or rec.runs_scored is None:
+            rules.append("null_runs")
+        elif not 0 <= rec.runs_scored <= 6:
+            rules.append("runs_out_of_range")
+        if not (1 <= rec.ball_id <= 10 and 1 <= rec.over_id <= 20):
+            rules.append("ball_out_of_range")
+        assert sorted(rules) == sorted(rec.failed_rules) and rules
+    counts = {r["rule"]: r["failed_rows"] for r in quality_counts(spark, root).collect()}
+    assert list(counts) == list(DELIVERY_RULES)
+    exploded = q.explode("failed_rules").failed_rules.value_counts().to_dict()
+    assert {k: v for k, v in counts.items() if v} == exploded
+
+
+def quality_counts(spark, root):
+    from crease.plans.quality import validate_deliveries_at
+
+    return validate_deliveries_at(spark, root)
