@@ -30,9 +30,16 @@ def prefix_sums(
     """
     chunks = [chunk] if isinstance(chunk, str) else list(chunk)
     staged = df.select("*", *[v.alias(f"_val_{n}") for n, v in values.items()])
+    # One pass over each (key, chunk): the running sums and the chunk totals.
     local_w = Window.partitionBy(*key, *chunks).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = staged.select("*", *[F.sum(f"_val_{n}").over(local_w).alias(f"_loc_{n}") for n in values])
-    totals = staged.groupBy(*key, *chunks).agg(*[F.sum(f"_val_{n}").alias(f"_tot_{n}") for n in values])
+    whole_w = Window.partitionBy(*key, *chunks)
+    local = staged.select(
+        "*",
+        *[F.sum(f"_val_{n}").over(local_w).alias(f"_loc_{n}") for n in values],
+        *[F.sum(f"_val_{n}").over(whole_w).alias(f"_tot_{n}") for n in values],
+    )
+    # Already partitioned by (key, chunk): this aggregate adds no shuffle.
+    totals = local.groupBy(*key, *chunks).agg(*[F.max(f"_tot_{n}").alias(f"_tot_{n}") for n in values])
     chunk_w = Window.partitionBy(*key).orderBy(*chunks).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *key, *chunks, *[F.coalesce(F.sum(f"_tot_{n}").over(chunk_w), F.lit(0)).alias(f"_off_{n}") for n in values]
@@ -61,17 +68,18 @@ def trailing_mean(
     """
     tail = width - 1
     pos_w = Window.partitionBy(*key, chunk).orderBy(*order)
-    ordered = df.withColumn("_pos", F.row_number().over(pos_w))
+    rev_w = Window.partitionBy(*key, chunk).orderBy(*[F.col(c).desc() for c in order])
     inside_w = pos_w.rowsBetween(-tail, 0)
-    ordered = ordered.withColumn("_in_sum", F.sum(value).over(inside_w)).withColumn(
-        "_in_cnt", F.count(F.lit(1)).over(inside_w)
+    # Same partitioning for every window here, so one shuffle serves them all.
+    ordered = (
+        df.withColumn("_in_sum", F.sum(value).over(inside_w))
+        .withColumn("_in_cnt", F.count(F.lit(1)).over(inside_w))
+        .withColumn("_rpos", F.row_number().over(rev_w))
     )
 
     # The last ``tail`` values of every chunk, newest first.
-    rev_w = Window.partitionBy(*key, chunk).orderBy(*[F.col(c).desc() for c in order])
     tails = (
-        df.withColumn("_rpos", F.row_number().over(rev_w))
-        .where(F.col("_rpos") <= tail)
+        ordered.where(F.col("_rpos") <= tail)
         .groupBy(*key, chunk)
         .agg(F.sort_array(F.collect_list(F.struct(F.col("_rpos").alias("r"), F.col(value).alias("v")))).alias("_tail"))
     )
@@ -84,6 +92,8 @@ def trailing_mean(
     ).select(*key, chunk, F.slice(F.flatten("_prev"), 1, tail).alias("_carry"))
 
     joined = ordered.join(carried, [*key, chunk], "left")
+    if tail == 0:
+        return joined.select(*df.columns, (F.col("_in_sum") / F.col("_in_cnt")).cast("double").alias(out))
     need = F.lit(width) - F.col("_in_cnt")
     from_carry = F.slice(F.coalesce(F.col("_carry"), F.array().cast("array<long>")), 1, F.greatest(need, F.lit(0)))
     carry_sum = F.aggregate(from_carry, F.lit(0).cast("long"), lambda acc, x: acc + F.coalesce(x, F.lit(0)))

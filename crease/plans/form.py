@@ -2,13 +2,15 @@
 
 A batsman who plays every match has one row per match, so a window over a
 batsman's whole career would sit in one task. Both sequences are computed
-per (batsman, match day) in parallel and stitched across days through one
-summary row per batsman and day (see :mod:`crease.operators.sequence`).
+per (batsman, calendar month) in parallel and stitched across months
+through one summary row per batsman and month (see
+:mod:`crease.operators.sequence`). A month bounds a chunk to one month of
+one player's matches, and keeps chunks large enough to be worth a task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crease.operators.resolve import resolve_deliveries
@@ -27,13 +29,14 @@ def batsman_matches(balls: DataFrame) -> DataFrame:
     which resolution already partitioned on.
     """
     r = resolve_deliveries(balls, ("striker", "runs_scored", "match_date"))
-    dates = r.groupBy("match_id").agg(F.max("match_date").alias("match_date")).where(F.col("match_date").isNotNull())
-    runs = (
-        r.where(F.col("striker").isNotNull())
-        .groupBy("match_id", F.col("striker").alias("player_id"))
-        .agg(F.sum(F.coalesce(F.col("runs_scored"), F.lit(0))).alias("match_runs"))
+    per = r.groupBy("match_id", F.col("striker").alias("player_id")).agg(
+        F.sum(F.coalesce(F.col("runs_scored"), F.lit(0))).alias("match_runs"), F.max("match_date").alias("_date")
+    )
+    # Rows of one match share a partition after resolution; this window is per match.
+    dated = per.withColumn("match_date", F.max("_date").over(Window.partitionBy("match_id")))
+    return dated.where(F.col("player_id").isNotNull() & F.col("match_date").isNotNull()).select(
+        "player_id", "match_id", "match_date", "match_runs", F.floor(F.col("match_date") / 100).alias("_month")
     )
-    return runs.join(dates, "match_id").select("player_id", "match_id", "match_date", "match_runs")
 
 
 def cumulative_career_runs(balls: DataFrame) -> DataFrame:
@@ -42,8 +45,8 @@ def cumulative_career_runs(balls: DataFrame) -> DataFrame:
     out = prefix_sums(
         seq,
         key=["player_id"],
-        chunk="match_date",
-        order=["match_id"],
+        chunk="_month",
+        order=["match_date", "match_id"],
         values={"career_runs": F.col("match_runs").cast("long"), "career_matches": F.lit(1).cast("long")},
     )
     return out.select("player_id", "match_id", "match_date", "match_runs", "career_runs", "career_matches")
@@ -52,7 +55,9 @@ def cumulative_career_runs(balls: DataFrame) -> DataFrame:
 def rolling_batting_form(balls: DataFrame, matches: int = FORM_MATCHES) -> DataFrame:
     """Mean runs over each match and up to ``matches - 1`` previous matches of the batsman."""
     seq = batsman_matches(balls)
-    out = trailing_mean(seq, key=["player_id"], chunk="match_date", order=["match_id"], value="match_runs", width=matches, out="form")
+    out = trailing_mean(
+        seq, key=["player_id"], chunk="_month", order=["match_date", "match_id"], value="match_runs", width=matches, out="form"
+    )
     return out.select("player_id", "match_id", "match_date", "match_runs", "form")
 
 

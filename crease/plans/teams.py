@@ -92,17 +92,18 @@ def team_win_streaks(matches: DataFrame) -> DataFrame:
 
     Gaps and islands: along a team's matches, a win's position minus the
     number of wins so far is constant within one winning streak. Both counts
-    are running sums computed per (team, match day) and shifted by earlier
-    days, so no task holds a whole team's history.
+    are running sums computed per (team, calendar month) and shifted by
+    earlier months, so no task holds a whole team's history.
     """
     m = distinct_copies(matches.select("match_id", "match_date", "team1", "team2", "match_winner"))
     dated = m.withColumn("day", parse_mdy_date("match_date")).where(F.col("day").isNotNull())
     sides = _sides(dated, "day").select("team", "day", "match_id", "won").distinct()
+    sides = sides.withColumn("_month", F.year("day") * 12 + F.month("day"))
     counted = prefix_sums(
         sides,
         key=["team"],
-        chunk="day",
-        order=["match_id"],
+        chunk="_month",
+        order=["day", "match_id"],
         values={"_pos": F.lit(1).cast("long"), "_wins": F.col("won").cast("long")},
     )
     streaks = (
