@@ -188,9 +188,17 @@ def age_band_batting(balls: DataFrame, player_match: DataFrame) -> DataFrame:
         .where((F.col("_versions") == 1) & F.col("age").isNotNull())
         .select("match_id", F.col("player_id").alias("striker"), "age")
     )
-    r = resolve_deliveries(balls, INNINGS_OF_BATSMAN).join(ages, ["match_id", "striker"])
-    banded = r.withColumn("age_band", (F.floor(F.col("age") / 5) * 5).cast("int"))
-    t = banded.groupBy("age_band").agg(F.sum("runs_scored").alias("runs"), F.count_if(not_a_wide()).alias("balls"))
+    # Aggregate to one row per (match, striker) before meeting the line-ups:
+    # the join then moves one row per batsman and match, not per delivery.
+    per_match = (
+        resolve_deliveries(balls, INNINGS_OF_BATSMAN)
+        .groupBy("match_id", "striker")
+        .agg(F.sum("runs_scored").alias("runs"), F.count_if(not_a_wide()).alias("balls"))
+    )
+    banded = per_match.join(ages, ["match_id", "striker"]).withColumn(
+        "age_band", (F.floor(F.col("age") / 5) * 5).cast("int")
+    )
+    t = banded.groupBy("age_band").agg(F.sum("runs").alias("runs"), F.sum("balls").alias("balls"))
     return t.withColumn("strike_rate", round_ratio(F.col("runs") * 100, "balls"))
 
 

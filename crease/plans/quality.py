@@ -80,13 +80,22 @@ def validate_deliveries(balls: DataFrame, players: DataFrame) -> DataFrame:
     stacked = counts.select(
         F.explode(F.array(*[F.struct(F.lit(n).alias("rule"), F.col(n).alias("failed_rows")) for n, _ in local_rules])).alias("s")
     ).select("s.rule", "s.failed_rows")
-    unknown = [
-        _unknown_ids(balls, players, col).agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("failed_rows")).select(
-            F.lit(name).alias("rule"), "failed_rows"
-        )
-        for name, col in (("unknown_striker", "striker"), ("unknown_bowler", "bowler"))
-    ]
-    found = stacked.unionByName(unknown[0]).unionByName(unknown[1])
+    # Strikers and bowlers in one scan: each row yields (rule, id) twice.
+    ids = balls.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("unknown_striker").alias("rule"), F.col("striker").alias("player_id")),
+                F.struct(F.lit("unknown_bowler").alias("rule"), F.col("bowler").alias("player_id")),
+            )
+        ).alias("x")
+    ).select("x.rule", "x.player_id")
+    per_id = ids.where(F.col("player_id").isNotNull()).groupBy("rule", "player_id").agg(F.count(F.lit(1)).alias("_rows"))
+    unknown = (
+        per_id.join(players.select("player_id"), "player_id", "left_anti")
+        .groupBy("rule")
+        .agg(F.sum("_rows").cast("long").alias("failed_rows"))
+    )
+    found = stacked.unionByName(unknown)
     return (
         _rules_frame(spark)
         .join(found, "rule", "left")
