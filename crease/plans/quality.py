@@ -129,6 +129,28 @@ def quarantine_deliveries(balls: DataFrame, players: DataFrame) -> tuple[DataFra
     return passed, quarantined
 
 
+def write_quarantine(balls: DataFrame, players: DataFrame, passed_path: str, quarantine_path: str) -> DataFrame:
+    """Write passing deliveries and quarantined ones (with rule names) as Parquet.
+
+    Both are partitioned by season; the rule counts are then read from the
+    quarantine, so they describe exactly what was written. Returns (rule,
+    failed_rows) for all rules.
+    """
+    passed, quarantined = quarantine_deliveries(balls, players)
+    passed.write.mode("overwrite").partitionBy("season").parquet(passed_path)
+    quarantined.write.mode("overwrite").partitionBy("season").parquet(quarantine_path)
+    spark = balls.sparkSession
+    written = spark.read.parquet(quarantine_path).select(F.explode("failed_rules").alias("rule"))
+    counts = written.groupBy("rule").agg(F.count(F.lit(1)).alias("failed_rows"))
+    return (
+        _rules_frame(spark)
+        .join(counts, "rule", "left")
+        .select("rule", F.coalesce("failed_rows", F.lit(0)).cast("long").alias("failed_rows"), "_pos")
+        .orderBy("_pos")
+        .drop("_pos")
+    )
+
+
 def dedupe_matches(matches: DataFrame) -> DataFrame:
     """One row per match: re-sent rows are exact copies."""
     return distinct_copies(matches)

@@ -233,3 +233,17 @@ def quality_counts(spark, root):
     from crease.plans.quality import validate_deliveries_at
 
     return validate_deliveries_at(spark, root)
+
+
+def test_written_quarantine_matches_rule_counts(spark, root):
+    import tempfile
+
+    from crease.plans.quality import validate_deliveries, write_quarantine
+
+    balls = read_table(spark, root, "ball_by_ball")
+    players = read_table(spark, root, "players")
+    folder = tempfile.mkdtemp(prefix="crease-quarantine-")
+    counts = write_quarantine(balls, players, f"{folder}/passed", f"{folder}/quarantined")
+    assert [tuple(r) for r in counts.collect()] == [tuple(r) for r in validate_deliveries(balls, players).collect()]
+    total = spark.read.parquet(f"{folder}/passed").count() + spark.read.parquet(f"{folder}/quarantined").count()
+    assert total == balls.count()
