@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.operators.resolve import DELIVERY_KEY, latest_per_key
+from crease.operators.resolve import DELIVERY_KEY, latest_per_key, mark_resolved
 from crease.sources.tables import read_table
 from crease.sources.workspace import new_folder
 
@@ -62,7 +62,8 @@ def merge_into_store(spark: SparkSession, path: str, batch: DataFrame, staging:
 
 
 def read_store(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+    """The resolved store, marked as resolved so analyses do not resolve it again."""
+    return mark_resolved(spark.read.parquet(path).select(*columns))
 
 
 def upsert_delivery_corrections(

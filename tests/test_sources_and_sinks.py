@@ -158,3 +158,21 @@ def test_incremental_store_survives_a_stop(spark, small):
     g = {(None if s != s else s): c for s, c in zip(got.season, got.row_count)}
     e = {(None if s != s else s): c for s, c in zip(expected.season, expected["count"])}
     assert g == e
+
+
+def test_resolved_store_is_not_resolved_again(spark, medium):
+    from crease.operators.resolve import is_resolved
+    from crease.plans import innings
+
+    balls = read_table(spark, medium, "ball_by_ball")
+    path = _scratch() + "/store"
+    store.build_resolved_store(balls, path)
+    stored = store.read_store(spark, path, balls.columns)
+    assert is_resolved(stored)
+    from_store = innings.team_innings_totals(stored)
+    assert "Window" not in from_store._jdf.queryExecution().executedPlan().toString()
+    _same(from_store, innings.team_innings_totals(balls))
+    # Resolving twice is the same as resolving once, and the second time is free.
+    once = resolve_deliveries(balls)
+    assert is_resolved(once)
+    _same(resolve_deliveries(once), once)
