@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 
 from crease.session import checkpoint_root
 
-CHECK_EVERY = 5
-
-
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
@@ -45,9 +42,9 @@ def pagerank(
     if n == 0:
         return nodes.select(F.col("id").alias("player_id"), F.lit(0.0).alias("rank"))
     ranks = nodes.select("id", "has_out", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
-    for i in range(1, max_iterations + 1):
-        # A single number per iteration: the rank held by nodes without out-edges.
-        dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
+    # Rank held by nodes without out-edges: spread evenly over all nodes.
+    dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
+    for _ in range(max_iterations):
         incoming = (
             shares.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("id"))
@@ -64,7 +61,11 @@ def pagerank(
             )
             .checkpoint(eager=True)
         )
-        change = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
+        # Two numbers per iteration, from one pass over the checkpointed ranks.
+        change, dangling = new.agg(
+            F.sum(F.abs(F.col("rank") - F.col("_old"))),
+            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)),
+        ).first()
         ranks = new.drop("_old")
         if change < tolerance:
             break
