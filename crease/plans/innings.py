@@ -41,10 +41,11 @@ def team_innings_totals(balls: DataFrame) -> DataFrame:
 
 
 def _over_totals(resolved: DataFrame) -> DataFrame:
+    """Runs, wickets and legal balls per over; a null wides or noballs is not a legal ball."""
     return resolved.groupBy("match_id", "innings_no", "over_id").agg(
         F.sum(innings_runs()).alias("over_runs"),
         F.count_if(is_dismissal()).alias("over_wickets"),
-        F.count_if(is_legal_ball()).alias("over_legal"),
+        F.count_if(is_legal_ball(nulls_as_zero=False)).alias("over_legal"),
     )
 
 
@@ -137,7 +138,7 @@ def phase_run_rates(balls: DataFrame) -> DataFrame:
     )
     phased = r.withColumn("phase", over_phase()).where(F.col("phase").isNotNull())
     agg = phased.groupBy("season", "team_batting", "phase").agg(
-        F.sum(innings_runs()).alias("runs"), F.count_if(is_legal_ball()).alias("legal_balls")
+        F.sum(innings_runs()).alias("runs"), F.count_if(is_legal_ball(nulls_as_zero=False)).alias("legal_balls")
     )
     return agg.withColumn("run_rate", round_ratio(F.col("runs") * 6, "legal_balls"))
 
@@ -196,7 +197,7 @@ def partnerships(balls: DataFrame) -> DataFrame:
         F.least("striker", "non_striker").alias("batter_1"),
         F.greatest("striker", "non_striker").alias("batter_2"),
         innings_runs().alias("_runs"),
-        is_legal_ball().alias("_legal"),
+        is_legal_ball(nulls_as_zero=False).alias("_legal"),
     )
     w = Window.partitionBy("match_id", "innings_no").orderBy("over_id", "ball_id")
     prev_1 = F.lag("batter_1").over(w)

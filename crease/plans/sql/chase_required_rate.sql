@@ -14,7 +14,7 @@ with resolved as (
 ), o as (
   select match_id, over_id,
          sum(coalesce(runs_scored, 0) + coalesce(extra_runs, 0)) as over_runs,
-         count(*) filter (where coalesce(wides, 0) = 0 and coalesce(noballs, 0) = 0) as over_legal
+         count(*) filter (where coalesce(wides = 0 and noballs = 0, false)) as over_legal
   from resolved where innings_no = 2 group by match_id, over_id
 ), f as (
   select match_id, cast(sum(coalesce(runs_scored, 0) + coalesce(extra_runs, 0)) as bigint) + 1 as target

@@ -14,7 +14,7 @@ with resolved as (
 ), b as (
   select match_id, innings_no, over_id, ball_id, least(striker, non_striker) as batter_1, greatest(striker, non_striker) as batter_2,
          coalesce(runs_scored, 0) + coalesce(extra_runs, 0) as r,
-         coalesce(wides, 0) = 0 and coalesce(noballs, 0) = 0 as legal
+         coalesce(wides = 0 and noballs = 0, false) as legal
   from resolved where striker is not null and non_striker is not null
 ), f as (
   select *, case when lag(batter_1) over w is null or lag(batter_1) over w <> batter_1 or lag(batter_2) over w <> batter_2 then 1 else 0 end as s

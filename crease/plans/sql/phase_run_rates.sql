@@ -16,7 +16,7 @@ with resolved as (
          case when over_id between 1 and 6 then 'powerplay' when over_id between 7 and 15 then 'middle'
               when over_id between 16 and 20 then 'death' end as phase,
          coalesce(runs_scored, 0) + coalesce(extra_runs, 0) as r,
-         coalesce(wides, 0) = 0 and coalesce(noballs, 0) = 0 as legal
+         coalesce(wides = 0 and noballs = 0, false) as legal
   from resolved where innings_no in (1, 2) and season is not null and team_batting is not null
 ), a as (
   select season, team_batting, phase, cast(sum(r) as bigint) as runs, count(*) filter (where legal) as legal_balls
