@@ -123,6 +123,7 @@ def lowest_economy(balls: DataFrame, players: DataFrame, k: int = 10, min_balls:
     )
     named = name_players(t, players, "bowler")
     best = named.orderBy(F.col("economy").asc(), F.col("player_id").asc()).limit(k)
+    # Only the k survivors of the top-k reach this single-partition window.
     w = Window.orderBy(F.col("economy").asc(), F.col("player_id").asc())
     ranked = best.withColumn("rank", F.row_number().over(w))
     return ranked.select("rank", "player_id", "bowler", "runs_given", "overs", "economy")

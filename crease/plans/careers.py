@@ -118,6 +118,7 @@ def highest_individual_innings(balls: DataFrame, players: DataFrame, k: int = 10
         F.col("striker").asc(),
     ]
     top = individual_innings(resolve_deliveries(balls, INNINGS_OF_BATSMAN)).orderBy(*order).limit(k)
+    # Only the k survivors of the top-k reach this single-partition window.
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     named = name_players(ranked.withColumnRenamed("striker", "player_id"), players, "batsman", how="left")
     return named.select("rank", "match_id", "innings_no", "player_id", "batsman", "runs", "balls")
@@ -157,6 +158,7 @@ def death_over_economy_leaders(
     named = name_players(t, players, "bowler")
     order = [F.col("economy").asc(), F.col("player_id").asc()]
     top = named.orderBy(*order).limit(k)
+    # Only the k survivors of the top-k reach this single-partition window.
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     return ranked.select("rank", "player_id", "bowler", "legal_balls", "runs_conceded", "economy")
 
