@@ -32,15 +32,33 @@ def batting_averages(balls: DataFrame, players: DataFrame) -> DataFrame:
     non-striker), except retirements hurt.
     """
     r = resolve_deliveries(balls, ("striker", "runs_scored", "wides", "player_out", "out_type"))
-    batting = r.groupBy(F.col("striker").alias("player_id")).agg(
-        F.sum("runs_scored").alias("runs"), F.count_if(not_a_wide()).alias("balls_faced")
+    # Each delivery counts once for its striker and once for the dismissed
+    # player, so a single aggregate (one shuffle) gives both sides.
+    roles = r.select(
+        F.explode(
+            F.array(
+                F.struct(
+                    F.lit(True).alias("bat"), F.col("striker").alias("player_id"), F.col("runs_scored").alias("runs"),
+                    not_a_wide().alias("faced"), F.lit(False).alias("out"),
+                ),
+                F.struct(
+                    F.lit(False).alias("bat"), F.col("player_out").alias("player_id"), F.lit(None).cast("int").alias("runs"),
+                    F.lit(False).alias("faced"), F.coalesce(F.col("out_type") != "retired hurt", F.lit(False)).alias("out"),
+                ),
+            )
+        ).alias("x")
+    ).select("x.*")
+    t = (
+        roles.where(F.col("player_id").isNotNull())
+        .groupBy("player_id")
+        .agg(
+            F.sum(F.when(F.col("bat"), F.col("runs"))).alias("runs"),
+            F.count_if(F.col("bat") & F.col("faced")).alias("balls_faced"),
+            F.count_if(~F.col("bat") & F.col("out")).alias("dismissals"),
+            F.max(F.col("bat")).alias("_batted"),
+        )
+        .where(F.col("_batted"))
     )
-    outs = (
-        r.where(F.col("player_out").isNotNull() & F.coalesce(F.col("out_type") != "retired hurt", F.lit(False)))
-        .groupBy(F.col("player_out").alias("player_id"))
-        .agg(F.count(F.lit(1)).alias("dismissals"))
-    )
-    t = batting.join(outs, "player_id", "left").withColumn("dismissals", F.coalesce("dismissals", F.lit(0)))
     t = t.withColumn("batting_average", round_ratio("runs", "dismissals"))
     return name_players(t, players, "batsman").select(
         "player_id", "batsman", "runs", "balls_faced", "dismissals", "batting_average"
