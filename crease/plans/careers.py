@@ -258,6 +258,50 @@ def bowling_style_matchups_at(spark: SparkSession, root: str) -> DataFrame:
     return bowling_style_matchups(read_table(spark, root, "ball_by_ball"), read_table(spark, root, "players"))
 
 
+def bowler_spells(balls: DataFrame) -> DataFrame:
+    """Spells: maximal runs of a bowler's overs in an innings, one every second over.
+
+    A bowler cannot bowl two overs in a row, so a spell from one end is a
+    sequence of overs two apart; a longer gap starts a new spell. Gaps and
+    islands over each (match, innings, bowler), a handful of overs. Per
+    spell: first and last over, overs bowled, runs conceded (runs off the
+    bat plus wides and no-balls), wickets and economy per six legal balls.
+    """
+    r = resolve_deliveries(balls, ("bowler", "runs_scored", "wides", "noballs", "bowler_wicket")).where(
+        F.col("bowler").isNotNull()
+    )
+    overs = r.groupBy("match_id", "innings_no", "bowler", "over_id").agg(
+        F.sum(bowler_conceded()).alias("_runs"),
+        F.coalesce(F.sum("bowler_wicket"), F.lit(0)).alias("_wkts"),
+        F.count_if(is_legal_ball(nulls_as_zero=False)).alias("_legal"),
+    )
+    w = Window.partitionBy("match_id", "innings_no", "bowler").orderBy("over_id")
+    islands = overs.withColumn("_spell", F.col("over_id") - 2 * F.row_number().over(w))
+    t = islands.groupBy("match_id", "innings_no", "bowler", "_spell").agg(
+        F.min("over_id").alias("first_over"),
+        F.max("over_id").alias("last_over"),
+        F.count(F.lit(1)).alias("overs"),
+        F.sum("_runs").alias("runs_conceded"),
+        F.sum("_wkts").alias("wickets"),
+        F.sum("_legal").alias("legal_balls"),
+    )
+    return t.select(
+        "match_id",
+        "innings_no",
+        F.col("bowler").alias("player_id"),
+        "first_over",
+        "last_over",
+        "overs",
+        "runs_conceded",
+        "wickets",
+        round_ratio(F.col("runs_conceded") * 6, "legal_balls").alias("economy"),
+    )
+
+
+def bowler_spells_at(spark: SparkSession, root: str) -> DataFrame:
+    return bowler_spells(read_table(spark, root, "ball_by_ball"))
+
+
 def batting_averages_at(spark: SparkSession, root: str) -> DataFrame:
     return batting_averages(read_table(spark, root, "ball_by_ball"), read_table(spark, root, "players"))
 
