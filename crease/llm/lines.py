@@ -19,16 +19,28 @@ from crease.sources.tables import read_table
 BLANKS = " \t\n\x0b\f\r"
 
 
-def line_key(line: Column) -> Column:
-    """The line without blanks at its ends, A-Z in lower case."""
-    return F.translate(F.btrim(line, F.lit(BLANKS)), string.ascii_uppercase, string.ascii_lowercase)
-
-
-def _key_hash(line: Column, min_chars: int) -> Column:
-    """128 bits of hash of a line's key; null if the key is shorter than ``min_chars``."""
-    key = line_key(line)
-    pair = F.struct(F.xxhash64(key).alias("a"), F.xxhash64(F.lit("second"), key).alias("b"))
-    return F.when(F.char_length(key) >= min_chars, pair)
+def line_keys(text: Column) -> Column:
+    """The keys of a text's lines: without blanks at the ends, A-Z in lower case."""
+
+    def lower(line: Column) -> Column:
+        # lower() is much faster than translate(), but also changes letters beyond ASCII.
+        return F.when(F.octet_length(line) == F.char_length(line), F.lower(line)).otherwise(
+            F.translate(line, string.ascii_uppercase, string.ascii_lowercase)
+        )
+
+    # One step after another: a lambda computes its argument once, but an expression each time it is used.
+    return F.transform(F.transform(F.split(text, "\n", -1), lambda line: F.btrim(line, F.lit(BLANKS))), lower)
+
+
+def _hashes(text: Column, min_chars: int) -> Column:
+    """128 bits of hash of each line's key; null if the key is shorter than ``min_chars``."""
+    return F.transform(
+        line_keys(text),
+        lambda key: F.when(
+            F.char_length(key) >= min_chars,
+            F.struct(F.xxhash64(key).alias("a"), F.xxhash64(F.lit("second"), key).alias("b")),
+        ),
+    )
 
 
 @F.pandas_udf(StringType())
@@ -48,7 +60,7 @@ def drop_shared_lines(
 ) -> DataFrame:
     """Each document without the lines that ``min_docs`` or more documents hold.
 
-    A line counts by its key (``line_key``) and only if that has
+    A line counts by its key (``line_keys``) and only if that has
     ``min_chars`` characters. The document with the smallest id that holds a
     shared line keeps all its occurrences.
 
@@ -59,13 +71,15 @@ def drop_shared_lines(
     Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    hashes = F.transform(F.split("text", "\n", -1), lambda line: _key_hash(line, min_chars))
+    hashes = _hashes(F.col("text"), min_chars)
     # Once per document, so that counting rows counts documents; Spark adds up each task's share before the shuffle.
     shared = (
         texts.select("id", F.explode(F.array_distinct(F.filter(hashes, lambda h: h.isNotNull()))).alias("h"))
-        .groupBy("h.a", "h.b")
+        .groupBy("h")
         .agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("keeper"))
         .where(F.col("n") >= min_docs)
+        # Other keys than the grouping's, so that both sides are shuffled and Spark can split a very common line.
+        .select("h.a", "h.b", "keeper")
     )
     dropped = (
         texts.select("id", F.posexplode(hashes).alias("pos", "h"))
