@@ -17,9 +17,13 @@ need; the few larger ones are its exceptions.
 from __future__ import annotations
 
 import os
+import re
+import string
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -126,29 +130,67 @@ def read_file(path: str) -> Iterator[tuple[int, int, int, list[np.ndarray]]]:
             yield doc, before, length, parts
 
 
+#: A stop or comma at a word's end that follows another symbol, with which it is one token.
+_JOINED_MARK = re.compile(r"(?:[^\w\s]|_)[.,](?:\s|\Z)")
+
+
 class WordCache(dict):
     """Token ids of words as bytes, each encoded once while it stays here."""
 
-    LIMIT = 400_000
+    LIMIT = 1_500_000
+    #: ASCII punctuation that always begins a symbol of its own after a letter; an apostrophe may not.
+    MARKS = string.punctuation.replace("'", "")
 
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= self.LIMIT:
+    def words(self, text: str) -> list[str]:
+        """Words that give, one after another, the ids of the text. Most are in lower case and without punctuation."""
+        # str.split() also splits at \x1c to \x1f, which tokenizers take for symbols.
+        if any(c in text for c in "\x1c\x1d\x1e\x1f"):
+            return [text]
+        lower = text.lower()
+        # A special token may only arise from the text as it is. Sigma's lower case depends on its place.
+        if len(lower) == len(text) and not ("<|" in text or "\u03a3" in text or _JOINED_MARK.search(text)):
+            text = lower
+            for mark, apart in ((". ", " . "), (", ", " , "), (".\n", " . ")):
+                text = text.replace(mark, apart)
+        return text.split()
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each whole text. New words are encoded together, which is faster than one by one."""
+        split = [self.words(text) for text in texts]
+        new = {word for word in set().union(*split) if word not in self and word.isalpha()}
+        if len(self) + len(new) > self.LIMIT:
             self.clear()
-        self[word] = ids = self.whole(word)
+            new = {word for word in set().union(*split) if word.isalpha()}
+        ordered = list(new)
+        for word, found in zip(ordered, self.tokenizer.encode_batch_fast(ordered, add_special_tokens=False)):
+            self[word] = array("I", found.ids).tobytes()
+        return [b"".join(map(self.__getitem__, words)) for words in split]
+
+    def __missing__(self, word: str) -> bytes:
+        letters = word.rstrip(self.MARKS)
+        lower = letters.lower()
+        # The lower case of some letters has further marks, and is no letter.
+        if lower != word and lower.isalpha() and "\u03a3" not in letters:
+            marks = word[len(letters) :]
+            ids = self[lower] + self[marks] if marks else self[lower]
+        else:
+            ids = self.whole(word)
+        self[word] = ids
         return ids
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def text(self, text: str) -> bytes:
-        """The same ids as those of the whole text, for a tokenizer that drops white space and joins nothing across it."""
-        # str.split() also splits at these, which tokenizers take for symbols.
-        if any(c in text for c in "\x1c\x1d\x1e\x1f"):
-            return self.whole(text)
-        return b"".join(map(self.__getitem__, text.split()))
+
+@lru_cache(maxsize=1)
+def word_cache(vocabulary: str) -> WordCache:
+    """One for all tasks of a Python worker."""
+    from tokenizers import Tokenizer
+
+    return WordCache(Tokenizer.from_str(vocabulary))
 
 
 def write_token_files(
@@ -166,7 +208,8 @@ def write_token_files(
     Each document ends with ``end_id``; a null or empty text is that id
     alone. A file closes after the document that takes it to ``file_ids``
     ids. ``by_word`` encodes each word once and reuses its ids. It is right
-    only for tokenizers that drop white space and never join across it.
+    only for tokenizers that lower all letters, drop white space, and join
+    neither across it nor from letters to punctuation.
     The order of rows that repeat an id is by text; null ids come first.
     Other columns are ignored.
 
@@ -177,15 +220,15 @@ def write_token_files(
         vocabulary = source.read()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        words, end = WordCache(Tokenizer.from_str(vocabulary)), np.array([end_id], "<u4").tobytes()
-        encode = words.text if by_word else words.whole
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task on each core
+        cache, end = word_cache(vocabulary), array("I", [end_id]).tobytes()
         file, closed = None, []
-        for batch in batches:
-            for doc, text in zip(batch.column(0).fill_null(NO_ID).to_pylist(), batch.column(1)):
+        for batch in (b.slice(at, 2000) for b in batches for at in range(0, b.num_rows, 2000)):
+            texts = batch.column(1).fill_null("").to_pylist()
+            encoded = cache.encode(texts) if by_word else map(cache.whole, texts)
+            for doc, ids in zip(batch.column(0).fill_null(NO_ID).to_pylist(), encoded):
                 file = file or TokenFile(folder)
-                file.add(doc, np.frombuffer(encode(text.as_py() or "") + end, "<u4"))
+                file.add(doc, np.frombuffer(ids + end, "<u4"))
                 if file.n_ids >= file_ids:
                     closed.append(file.close())
                     file = None

@@ -29,11 +29,11 @@ def test_outliers_are_exceptions():
 
 def test_words_give_the_ids_of_whole_texts(tokenizer):
     rng = random.Random(1)
-    marks = "aB.'s é!9\t\n\r\x0b\x1c\x1f\x85\xa0  ́​Σİ<|endoftext|>"
+    marks = "aB_.,'s é!9\t\n\r\x0b\x1c\x1f\x85\xa0  ́​Σİ<|endoftext|>"
     words = WordCache(tokenizer)
     for _ in range(3000):
         text = "".join(rng.choice(marks) for _ in range(rng.randint(0, 30)))
-        assert words.text(text) == words.whole(text), repr(text)
+        assert words.encode([text]) == [words.whole(text)], repr(text)
 
 
 def expected(rows, tokenizer):
