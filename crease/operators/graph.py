@@ -72,28 +72,52 @@ def pagerank(
     return ranks.select(F.col("id").alias("player_id"), "rank")
 
 
-def bipartite_components(membership: DataFrame, max_iterations: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame, source: str = "src", target: str = "dst") -> DataFrame:
+    """The component of every vertex on an edge, as (id, component): the smallest id it is linked with.
+
+    Each round links all larger neighbours of a vertex to its smallest one,
+    then each vertex and its smaller neighbours to the smallest of these.
+    Paths shorten fast, so that even a long chain takes few rounds. The
+    rounds end when every component is a star around its smallest id.
+    """
+    checkpoint_root(edges.sparkSession)
+    links = (
+        edges.select(F.greatest(source, target).alias("a"), F.least(source, target).alias("b"))
+        .where(F.col("a") != F.col("b"))
+        .distinct()
+        .checkpoint()
+    )
+    state = None
+    while True:
+        # Counts and sums of hashes tell whether a round changed anything.
+        seen = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if seen == state:
+            return links.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
+                links.select("b", "b").distinct()
+            )
+        state = seen
+        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        lowest = both.groupBy(F.col("a").alias("u")).agg(F.least(F.min("b"), F.first("a")).alias("m"))
+        large = (
+            both.join(lowest, F.col("a") == F.col("u")).where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+        )
+        large = large.distinct()
+        lowest = large.groupBy(F.col("a").alias("u")).agg(F.min("b").alias("m"))
+        small = large.join(lowest, F.col("a") == F.col("u")).where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+        links = small.union(lowest.select("u", "m")).distinct().checkpoint()
+
+
+def bipartite_components(membership: DataFrame) -> DataFrame:
     """Connected components of members linked through shared groups.
 
     ``membership`` has (member, grp): two members are linked when they share
-    a group. Labels (the smallest member id reachable) flow member -> group
-    -> member until none changes. Linking through the group avoids forming
-    all member pairs of a group. Returns (member, component).
+    a group. Each member is linked to the smallest one of its group, which
+    avoids forming all pairs of a group. Returns (member, component).
     """
-    spark = membership.sparkSession
-    checkpoint_root(spark)
-    links = membership.distinct().checkpoint(eager=True)
-    labels = links.select("member").distinct().select("member", F.col("member").alias("label")).checkpoint(eager=True)
-    for _ in range(max_iterations):
-        group_label = links.join(labels, "member").groupBy("grp").agg(F.min("label").alias("glabel"))
-        proposed = links.join(group_label, "grp").groupBy("member").agg(F.min("glabel").alias("_p"))
-        new = (
-            labels.join(proposed, "member", "left")
-            .select("member", F.least("label", F.coalesce("_p", "label")).alias("label"), F.col("label").alias("_old"))
-            .checkpoint(eager=True)
-        )
-        changed = new.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = new.drop("_old")
-        if changed == 0:
-            break
-    return labels.select("member", F.col("label").alias("component"))
+    links = membership.distinct()
+    hubs = links.groupBy("grp").agg(F.min("member").alias("hub"))
+    found = connected_components(links.join(hubs, "grp").select("member", "hub"), "member", "hub")
+    everyone = membership.select("member").distinct()
+    return everyone.join(found.withColumnRenamed("id", "member"), "member", "left").select(
+        "member", F.coalesce("component", "member").alias("component")
+    )
