@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from crease.llm.blocks import in_block_pairs, smallest_linked
 from crease.llm.shingles import MinHash, shingle_set
 from crease.operators.graph import connected_components
+from crease.session import checkpoint_root
 from crease.sources.tables import read_table
 from crease.sources.workspace import new_folder
 
@@ -52,24 +53,25 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
 
 
 def meeting_groups(signed: DataFrame) -> DataFrame:
-    """(id, hub, n_shingles): documents with the same hub may be similar; similar documents share a hub.
+    """(id, hub): documents with the same hub may be similar; similar documents share a hub.
 
     The hub of a posting is its smallest document, so the many postings of a
     group of copies mostly have the same one.
     """
-    posts = signed.select("id", "n_shingles", F.posexplode("signature").alias("k", "v"))
+    posts = signed.select("id", F.posexplode("signature").alias("k", "v"))
     token = F.shiftleft(F.col("k").cast("long"), 32) + F.col("v")
     shared = posts.groupBy("k", "v").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(token.alias("token"), "n")
     # Pairs that one document has alone come first in its prefix, but lead to no partner.
     own = Window.partitionBy("id")
     prefix = (
-        posts.select("id", "n_shingles", token.alias("token")).join(shared, "token")
+        posts.select("id", token.alias("token")).join(shared, "token")
         .withColumns({"place": F.row_number().over(own.orderBy("n", "token")), "others": F.count(F.lit(1)).over(own)})
         .where(F.col("place") + COORDINATES - F.col("others") <= COORDINATES - MATCHES + 1)
-        .select("id", "n_shingles", "token")
+        .select("id", "token")
+        .checkpoint()
     )
     hubs = prefix.groupBy("token").agg(F.min("id").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    return prefix.join(hubs, "token").select("id", "hub", "n_shingles").distinct()
+    return prefix.join(hubs, "token").select("id", "hub").distinct()
 
 
 def _compare(words: int, percent: int):
@@ -131,6 +133,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     columns are ignored.
     """
     spark = docs.sparkSession
+    checkpoint_root(spark)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     # Saved, since reading and hashing all texts is most of the work.
     folder = new_folder(spark, "signatures")
@@ -139,11 +142,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     # Documents with equal sets are compared as one.
     alike = signed.where("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("first")).select(F.hex("digest").alias("key"), "first")
-    firsts = signed.where("n_shingles > 0").join(alike, (F.hex("digest") == F.col("key")) & (F.col("id") == F.col("first")), "left_semi")
-    firsts = firsts.dropDuplicates(["id"])
-    groups = in_block_pairs(meeting_groups(firsts), ["hub"], "id", F.col("n_shingles") + 200, BLOCK_SHINGLES)
+    firsts = signed.where("n_shingles > 0").join(
+        alike, (F.hex("digest") == F.col("key")) & (F.col("id") == F.col("first")), "left_semi"
+    )
+    meeting = meeting_groups(firsts).join(signed.select("id", "n_shingles"), "id").distinct().checkpoint()
+    groups = in_block_pairs(meeting, ["hub"], "id", F.col("n_shingles") + 200, BLOCK_SHINGLES)
     links = (
-        groups.join(firsts.select("id", "signature"), "id")
+        groups.join(signed.select("id", "signature"), "id")
         .join(texts.withColumn("text", F.col("text").cast("binary")), "id")
         .groupBy("hub", "low", "high")
         .applyInArrow(_compare(words, percent), "id long, with long")
