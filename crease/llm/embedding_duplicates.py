@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.llm.blocks import in_block_pairs, smallest_linked
+from crease.llm.samples import about
 from crease.operators.graph import connected_components
 from crease.session import checkpoint_root
 from crease.sources.tables import read_table
@@ -120,7 +121,7 @@ def similar_embeddings(vectors: DataFrame, cosine: float = 0.98, sample: int = 2
         .select("id", "key.label", "key.vector", "copies")
         .checkpoint()
     )
-    fitted = [r.vector for r in classes.select("vector").orderBy(F.xxhash64("id")).limit(sample).collect()]
+    fitted = [r.vector for r in sorted(about(classes.select("id", "vector"), sample).collect(), key=lambda r: r.id or 0)]
     sizes = [len(v) for v in fitted]
     length = max(set(sizes), key=sizes.count, default=1)
     fitted = np.array([v for v in fitted if len(v) == length]).reshape(-1, length)

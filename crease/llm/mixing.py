@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.llm.embedding_duplicates import spherical_kmeans, unit
+from crease.llm.samples import training_texts
 from crease.llm.shingles import word_hashes
 from crease.sources.tables import read_table
 from crease.sources.workspace import new_folder
@@ -50,10 +51,8 @@ class Topics:
 
 def find_topics(docs: DataFrame, k: int = 8, rows: int = 2000, chars: int = 20_000) -> Topics:
     """``k`` topics, fitted on at most ``rows`` texts of which ``chars`` characters are read."""
-    picked = docs.where(F.octet_length("text") > 0).select(
-        F.xxhash64("doc_id").alias("h"), "lang", F.substring("text", 1, chars).alias("text")
-    )
-    return Topics([(r.lang, r.text.encode()) for r in picked.orderBy("h", "text").limit(rows).collect()], k)
+    texts = docs.where(F.octet_length("text") > 0).select(F.col("doc_id").alias("id"), "text", F.coalesce("lang", F.lit("")).alias("label"))
+    return Topics([(lang or None, text.encode()) for text, lang in training_texts(texts, rows, chars)], k)
 
 
 def measured(docs: DataFrame, topics: Topics) -> DataFrame:

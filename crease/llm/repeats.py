@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from crease.llm.decontaminate import merged
 from crease.llm.shingles import mixed
-from crease.session import checkpoint_root
 from crease.sources.tables import read_table
+from crease.sources.workspace import new_folder
 
 PIECE = 16
 SHARD_BYTES, BUCKET_BYTES = 2_000_000, 4_000_000
@@ -140,7 +140,6 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     null text is empty. Ids are whole numbers; rows that repeat an id do not
     count as each other's predecessors. Other columns are ignored.
     """
-    checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,8 +165,11 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     found = (
         texts.join(places, "id").select("id", "text", "places").mapInArrow(cut, "id long, start long, anchor long, text binary")
         .withColumns({"a": F.xxhash64("text"), "b": F.xxhash64(F.lit("second"), "text")})
-        .checkpoint()
     )
+    # Saved as a table, which compresses the text better than a checkpoint.
+    folder = new_folder(docs.sparkSession, "snippets")
+    found.write.parquet(folder)
+    found = docs.sparkSession.read.parquet(folder)
     # Equal snippets are indexed as one.
     distinct = found.groupBy(F.struct("a", "b").alias("key")).agg(F.min("id").alias("first"), F.first("anchor").alias("anchor"), F.first("text").alias("text"))
     distinct = distinct.select("key.*", "first", "anchor", "text")

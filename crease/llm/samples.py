@@ -1,4 +1,4 @@
-"""Labelled samples of bounded size for fitting the classifiers."""
+"""Samples of bounded size, for fitting models."""
 
 from __future__ import annotations
 
@@ -11,16 +11,23 @@ def fold(id_col: str, folds: int) -> Column:
     return F.pmod(F.crc32(F.col(id_col).cast("string").cast("binary")), F.lit(folds))
 
 
+def about(df: DataFrame, rows: int) -> DataFrame:
+    """All rows of ``df`` if there are at most ``rows``, else nearly as many, chosen by a hash of ``id``.
+
+    Only chosen rows leave their tasks, however many tasks there are.
+    """
+    total = df.count()
+    if total <= rows:
+        return df
+    return df.where(F.pmod(F.xxhash64("id"), F.lit(1 << 40)) < int(0.9 * rows / total * (1 << 40))).limit(rows)
+
+
 def training_texts(labelled: DataFrame, rows: int, chars: int) -> list[tuple[str, object]]:
     """Text and label of at most ``rows`` rows of (id, text, label), each text cut at ``chars`` characters.
 
-    The rows with the smallest hash of their id are taken, whatever the
-    partitioning. Rows without text or label are left out.
+    Rows without text or label are left out. The order is the same whatever
+    the partitioning.
     """
-    picked = (
-        labelled.where(F.col("text").isNotNull() & F.col("label").isNotNull())
-        .select(F.xxhash64("id").alias("h"), F.substring("text", 1, chars).alias("text"), "label")
-        .orderBy("h", "text", "label")
-        .limit(rows)
-    )
-    return [(r.text, r.label) for r in picked.collect()]
+    known = labelled.where(F.col("text").isNotNull() & F.col("label").isNotNull()).select("id", "text", "label")
+    picked = about(known, rows).select("id", F.substring("text", 1, chars).alias("text"), "label").collect()
+    return [(r.text, r.label) for r in sorted(picked, key=lambda r: (str(r.id), r.text, str(r.label)))]
