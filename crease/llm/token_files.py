@@ -46,7 +46,8 @@ def pack(ids: np.ndarray, percentile: float = 95) -> bytes:
     low = int(ids.min())
     rest = (ids - low).astype("<u4")
     width = int(np.partition(rest, k := min(len(rest) - 1, int(len(rest) * percentile / 100)))[k]).bit_length()
-    bits = np.unpackbits(rest.view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")[:, :width]
+    octets = rest.view(np.uint8).reshape(-1, 4)[:, : -(-width // 8)]
+    bits = np.unpackbits(octets, axis=1, bitorder="little")[:, :width]
     odd = np.flatnonzero(rest >> width) if width < 32 else np.zeros(0, np.int64)
     return b"".join((
         _HEADER.pack(low, len(ids), len(odd), width),
@@ -131,7 +132,7 @@ def read_file(path: str) -> Iterator[tuple[int, int, int, list[np.ndarray]]]:
 
 
 #: A stop or comma at a word's end that follows another symbol, with which it is one token.
-_JOINED_MARK = re.compile(r"(?:[^\w\s]|_)[.,](?:\s|\Z)")
+_JOINED_MARK = re.compile(r"[.,](?<=[^\w\s].|_.)(?:\s|\Z)")
 
 
 class WordCache(dict):
@@ -143,6 +144,19 @@ class WordCache(dict):
 
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
+        vocabulary, suffix = tokenizer.get_vocab(), getattr(tokenizer.model, "end_of_word_suffix", None)
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)  # whether an id ends a word
+        self.last[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+
+    def learn(self, words: list[str]) -> None:
+        """Encode words of letters as one text, which takes less time than each by itself."""
+        for at in range(0, len(words), 1000):
+            part = words[at : at + 1000]
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, "<u4")
+            ends = np.flatnonzero(self.last[ids]) + 1
+            if len(ends) == len(part):  # else the words are encoded one by one when they are looked up
+                raw, cuts = ids.tobytes(), [0, *(4 * ends).tolist()]
+                self.update(zip(part, (raw[a:b] for a, b in zip(cuts, cuts[1:]))))
 
     def words(self, text: str) -> list[str]:
         """Words that give, one after another, the ids of the text. Most are in lower case and without punctuation."""
@@ -159,15 +173,13 @@ class WordCache(dict):
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each whole text. New words are encoded together, which is faster than one by one."""
-        split = [self.words(text) for text in texts]
-        new = {word for word in set().union(*split) if word not in self and word.isalpha()}
-        if len(self) + len(new) > self.LIMIT:
+        if len(self) > self.LIMIT:
             self.clear()
-            new = {word for word in set().union(*split) if word.isalpha()}
-        ordered = list(new)
-        for word, found in zip(ordered, self.tokenizer.encode_batch_fast(ordered, add_special_tokens=False)):
-            self[word] = array("I", found.ids).tobytes()
-        return [b"".join(map(self.__getitem__, words)) for words in split]
+        split = [self.words(text) for text in texts]
+        known = [list(map(self.get, words)) for words in split]
+        new = {w for words, ids in zip(split, known) for w, i in zip(words, ids) if i is None}
+        self.learn([word for word in new if word.isalpha()])
+        return [b"".join([self[w] if i is None else i for w, i in zip(words, ids)]) for words, ids in zip(split, known)]
 
     def __missing__(self, word: str) -> bytes:
         letters = word.rstrip(self.MARKS)
@@ -271,7 +283,8 @@ def read_token_files(files: DataFrame, id_col: str = "doc_id") -> DataFrame:
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], schema=schema)
 
-    each = files.select("file", "start").repartition("file")
+    # A number of partitions keeps Spark from merging these few but heavy rows into one task.
+    each = files.select("file", "start").repartition(max(1, files.count()), "file")
     return each.mapInArrow(read, f"`{id_col}` long, start long, n_tokens long, ids_crc32 long")
 
 
