@@ -25,7 +25,8 @@ def pagerank(
     node keeps (1 - damping) / N; it passes damping times its rank along its
     out-edges in proportion to their weight; the rank of nodes without
     out-edges is spread evenly over all nodes. Stops when the total absolute
-    change of an iteration is below ``tolerance``. Ranks sum to 1.
+    change of an iteration is below ``tolerance``, and raises if that takes
+    more than ``max_iterations``. Ranks sum to 1.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -69,6 +70,8 @@ def pagerank(
         ranks = new.drop("_old")
         if change < tolerance:
             break
+    else:
+        raise RuntimeError(f"PageRank has not settled after {max_iterations} iterations")
     return ranks.select(F.col("id").alias("player_id"), "rank")
 
 

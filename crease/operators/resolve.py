@@ -13,23 +13,6 @@ from pyspark.sql import functions as F
 
 DELIVERY_KEY = ("match_id", "innings_no", "over_id", "ball_id")
 
-# Column metadata on ingested_at marking deliveries that are already
-# resolved. Parquet keeps column metadata, so a stored resolved table read
-# back still carries it and is not resolved (shuffled) again.
-RESOLVED_MARK = "crease.resolved_deliveries"
-
-
-def mark_resolved(df: DataFrame) -> DataFrame:
-    """Mark deliveries as resolved: one row per delivery key."""
-    meta = dict(df.schema["ingested_at"].metadata)
-    meta[RESOLVED_MARK] = True
-    return df.withMetadata("ingested_at", meta)
-
-
-def is_resolved(df: DataFrame) -> bool:
-    return "ingested_at" in df.columns and bool(df.schema["ingested_at"].metadata.get(RESOLVED_MARK, False))
-
-
 def latest_per_key(
     df: DataFrame,
     key: tuple[str, ...] | list[str],
@@ -68,16 +51,13 @@ def resolve_deliveries(balls: DataFrame, columns: tuple[str, ...] | list[str] |
     rows, so no partition can run hot), which also serves every later
     aggregate by match or innings without another shuffle.
 
-    The result is marked (:func:`mark_resolved`); marked input, such as the
-    resolved store read back, is returned as it is. A marked table mixed with
-    unresolved rows must go through :func:`latest_per_key` instead.
+    Input of any mixture is fine: rows that are resolved already, such as
+    those of the resolved store, together with newly arrived ones.
     """
     if columns is not None:
         keep = set(columns) | set(DELIVERY_KEY) | {"ingested_at"}
         balls = balls.select(*[c for c in balls.columns if c in keep])
-    if is_resolved(balls):
-        return balls
-    return mark_resolved(latest_per_key(balls, DELIVERY_KEY, cluster_by="match_id").select(*balls.columns))
+    return latest_per_key(balls, DELIVERY_KEY, cluster_by="match_id").select(*balls.columns)
 
 
 def distinct_copies(df: DataFrame) -> DataFrame:

@@ -21,13 +21,9 @@ QUANTILE_ACCURACY = 10000
 SAMPLE_SEED = 20240501
 
 # Heavy hitters: pairs with at least 0.1% of deliveries must be found; pairs
-# under 0.05% must not; counts within 0.05% of all deliveries. Deliveries
-# are sampled at rate p by key; a count estimate c / p has a standard error
-# of at most sqrt(N / p), which is at most a sixth of the 0.05% tolerance
-# when p >= (6 / 0.0005)^2 / N.
+# under 0.05% must not.
 HEAVY_SHARE = 0.001
 LIGHT_SHARE = 0.0005
-_SAMPLING_CONSTANT = (6 / LIGHT_SHARE) ** 2
 
 
 def approx_distinct_batsmen(balls: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -74,33 +70,17 @@ def stratified_delivery_sample(balls: DataFrame, fraction: float = 0.01, seed: i
     )
 
 
-def heavy_hitter_rate(rows: int) -> float:
-    """Sampling rate that keeps the count error within tolerance for ``rows`` deliveries."""
-    if rows <= 0:
-        return 1.0
-    return min(1.0, _SAMPLING_CONSTANT / rows)
-
-
-def approx_matchup_heavy_hitters(balls: DataFrame, seed: int = SAMPLE_SEED, rate: float | None = None) -> DataFrame:
+def approx_matchup_heavy_hitters(balls: DataFrame) -> DataFrame:
     """Batsman-bowler pairs holding at least about 0.1% of resolved deliveries.
 
-    The raw row count (one cheap pass) sets the sampling rate; on small data
-    the rate is 1 and counts are exact. Sampled balls are resolved, counted
-    per pair with map-side combining, scaled by 1 / rate, and kept when
-    their estimate reaches 0.075% of the estimated total, midway between the
-    two thresholds. ``rate`` overrides the computed sampling rate.
+    Every delivery is counted: the counts combine before the shuffle, so
+    only one row per pair and task travels. A pair is kept when it reaches
+    0.075% of all, midway between the two thresholds.
     """
-    if rate is None:
-        rate = heavy_hitter_rate(balls.count())
-    picked = balls if rate >= 1.0 else balls.where(keep_fraction(list(DELIVERY_KEY), rate, seed))
-    r = resolve_deliveries(picked, ("striker", "bowler")).where(F.col("striker").isNotNull() & F.col("bowler").isNotNull())
-    pairs = r.groupBy("striker", "bowler").agg(F.count(F.lit(1)).alias("_sampled"))
-    total = r.select(F.count(F.lit(1))).scalar() / F.lit(rate)
-    cut = (HEAVY_SHARE + LIGHT_SHARE) / 2
-    estimate = F.col("_sampled") / F.lit(rate)
-    return pairs.where(estimate >= total * cut).select(
-        "striker", "bowler", F.round(estimate).cast("long").alias("deliveries")
-    )
+    r = resolve_deliveries(balls, ("striker", "bowler")).where(F.col("striker").isNotNull() & F.col("bowler").isNotNull())
+    pairs = r.groupBy("striker", "bowler").agg(F.count(F.lit(1)).alias("deliveries"))
+    total = pairs.select(F.sum("deliveries")).scalar()
+    return pairs.where(F.col("deliveries") >= total * ((HEAVY_SHARE + LIGHT_SHARE) / 2))
 
 
 def approx_distinct_batsmen_at(spark: SparkSession, root: str) -> DataFrame:

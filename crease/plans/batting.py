@@ -7,13 +7,14 @@ each count, as published. Names are joined after aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crease.functions.measures import valid_ball
 from crease.functions.rounding import round_ratio
 from crease.operators.ranking import rank_by
 from crease.plans.naming import name_players
+from crease.session import checkpoint_root
 from crease.sources.tables import read_table
 
 
@@ -71,12 +72,12 @@ def season_batting(balls: DataFrame, players: DataFrame, totals: DataFrame | Non
 def season_restricted_batting(balls: DataFrame, players: DataFrame, matches: DataFrame) -> DataFrame:
     """Season batting for the seasons that appear in ``matches`` only.
 
-    The season list is applied as a semi-join before aggregating, so
-    deliveries of other seasons are never aggregated.
+    The season list restricts the totals, so no delivery is shuffled by its
+    season.
     """
     seasons = matches.where(F.col("season_year").isNotNull()).select(F.col("season_year").alias("season"))
-    kept = balls.join(seasons, "season", "left_semi")
-    return season_batting(kept, players)
+    kept = batting_totals(balls).join(seasons.distinct(), "season", "left_semi")
+    return season_batting(None, players, totals=kept)
 
 
 def season_list(matches: DataFrame) -> DataFrame:
@@ -91,14 +92,11 @@ def season_list(matches: DataFrame) -> DataFrame:
 
 def _growth(balls: DataFrame, players: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     totals = _season_totals(balls, totals)
-    nxt = totals.select(
-        (F.col("season") - 1).alias("season"),
-        "player_id",
-        F.col("season").alias("next_season"),
-        F.col("runs").alias("next_runs"),
-    )
-    # Equi-join of season s to season s + 1: a gap between seasons gives no row.
-    pairs = totals.join(nxt, ["season", "player_id"])
+    # The player's next season in the totals; a gap between seasons gives no row.
+    later = Window.partitionBy("player_id").orderBy("season")
+    pairs = totals.withColumns(
+        {"next_season": F.lead("season").over(later), "next_runs": F.lead("runs").over(later)}
+    ).where(F.col("next_season") == F.col("season") + 1)
     pairs = pairs.select(
         "season",
         "next_season",
@@ -160,7 +158,9 @@ def season_batting_rank(balls: DataFrame, players: DataFrame) -> DataFrame:
 
 def season_top_scorer(balls: DataFrame, players: DataFrame) -> DataFrame:
     """Every batsman whose season runs equal the season's best; ties kept."""
-    sb = season_batting(balls, players)
+    # Used twice: once for the best totals, once for who made them.
+    checkpoint_root(balls.sparkSession)
+    sb = season_batting(balls, players).checkpoint()
     best = sb.groupBy("season").agg(F.max("runs").alias("runs"))
     return sb.join(best, ["season", "runs"], "left_semi").select("season", "player_id", "batsman", "runs", "balls")
 

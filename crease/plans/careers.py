@@ -276,7 +276,8 @@ def bowler_spells(balls: DataFrame) -> DataFrame:
         F.count_if(is_legal_ball(nulls_as_zero=False)).alias("_legal"),
     )
     w = Window.partitionBy("match_id", "innings_no", "bowler").orderBy("over_id")
-    islands = overs.withColumn("_spell", F.col("over_id") - 2 * F.row_number().over(w))
+    begins = F.coalesce((F.col("over_id") - F.lag("over_id").over(w) != 2).cast("int"), F.lit(1))
+    islands = overs.withColumn("_begins", begins).withColumn("_spell", F.sum("_begins").over(w))
     t = islands.groupBy("match_id", "innings_no", "bowler", "_spell").agg(
         F.min("over_id").alias("first_over"),
         F.max("over_id").alias("last_over"),

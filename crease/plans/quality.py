@@ -15,6 +15,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from crease.functions.dates import parse_mdy_date
 from crease.operators.resolve import DELIVERY_KEY, distinct_copies, resolve_deliveries
 from crease.sources.tables import read_table
+from crease.sources.workspace import new_folder
 
 # Delivery rules, in report order.
 DELIVERY_RULES = (
@@ -140,7 +141,8 @@ def write_quarantine(balls: DataFrame, players: DataFrame, passed_path: str, qua
     passed.write.mode("overwrite").partitionBy("season").parquet(passed_path)
     quarantined.write.mode("overwrite").partitionBy("season").parquet(quarantine_path)
     spark = balls.sparkSession
-    written = spark.read.parquet(quarantine_path).select(F.explode("failed_rules").alias("rule"))
+    # With the schema given, since clean input leaves nothing to infer it from.
+    written = spark.read.schema(quarantined.schema).parquet(quarantine_path).select(F.explode("failed_rules").alias("rule"))
     counts = written.groupBy("rule").agg(F.count(F.lit(1)).alias("failed_rows"))
     return (
         _rules_frame(spark)
@@ -303,11 +305,17 @@ def player_match_result_mismatch(player_match: DataFrame, matches: DataFrame) ->
 
 
 def resolve_deliveries_at(spark: SparkSession, root: str) -> DataFrame:
-    return resolve_deliveries(read_table(spark, root, "ball_by_ball"))
+    """Write the resolved deliveries as a table in the shared folder, and read it back."""
+    resolved = resolve_deliveries(read_table(spark, root, "ball_by_ball"))
+    folder = new_folder(spark, "resolved")
+    resolved.write.parquet(folder)
+    return spark.read.schema(resolved.schema).parquet(folder)
 
 
 def validate_deliveries_at(spark: SparkSession, root: str) -> DataFrame:
-    return validate_deliveries(read_table(spark, root, "ball_by_ball"), read_table(spark, root, "players"))
+    """Write passing and quarantined deliveries into the shared folder; return the failed rows of each rule."""
+    balls, players = read_table(spark, root, "ball_by_ball"), read_table(spark, root, "players")
+    return write_quarantine(balls, players, new_folder(spark, "passed"), new_folder(spark, "quarantined"))
 
 
 def dedupe_matches_at(spark: SparkSession, root: str) -> DataFrame:

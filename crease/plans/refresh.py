@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from crease.plans import batting, bowling, results
 from crease.session import checkpoint_root
 from crease.sources.staging import read_source, stage_dataset
 from crease.sources.typed import TYPERS
-from crease.sources.workspace import new_folder
+from crease.sources.workspace import new_folder, scratch_copy
 
 
 @dataclass(frozen=True)
@@ -73,6 +74,14 @@ PUBLISHED: dict[str, Published] = {
     "toss_win_chance": Published(("winning_chance_for_toss_win",), ()),
     "home_away_win_share": Published(("team_id", "team_name", "home_win", "away_win"), ("team_id",)),
 }
+COLUMN_TYPES = {
+    "season": "int", "next_season": "int", "player_id": "bigint", "batsman": "string", "bowler": "string",
+    "runs": "bigint", "balls": "bigint", "next_runs": "bigint", "average_runs": "double", "growth_ratio": "double",
+    "wickets": "bigint", "runs_given": "bigint", "overs": "double", "economy": "double", "economy_rank": "int",
+    "player_name": "string", "teams": "array<string>", "team_count": "int", "strike_rate": "double",
+    "most_winning_team": "string", "winning_chance_for_toss_win": "double",
+    "team_id": "bigint", "team_name": "string", "home_win": "double", "away_win": "double",
+}
 PER_SEASON = tuple(n for n, p in PUBLISHED.items() if p.per_season)
 # Published tables written at the same time.
 PUBLISH_THREADS = 4
@@ -147,18 +156,31 @@ def publish_table(df: DataFrame, target: str, name: str) -> int:
     writer = df.select(*spec.columns).write.mode("overwrite")
     if spec.per_season:
         writer = writer.partitionBy("season")
-    path = f"{target.rstrip('/')}/{name}"
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path).count()
+    writer.parquet(f"{target.rstrip('/')}/{name}")
+    return read_published(df.sparkSession, target, name).count()
+
+
+def read_published(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """Published table ``name``, read with its declared types, so that an empty one can be read too."""
+    schema = ", ".join(f"{c} {COLUMN_TYPES[c]}" for c in PUBLISHED[name].columns)
+    return spark.read.schema(schema).parquet(f"{target.rstrip('/')}/{name}").select(*PUBLISHED[name].columns)
 
 
 def replace_season(df: DataFrame, target: str, name: str, season: int) -> int:
-    """Replace one season of a per-season table, leaving the other seasons as they are."""
-    spec = PUBLISHED[name]
-    one = df.where(F.col("season") == season).select(*spec.columns)
+    """Replace one season of a per-season table, leaving the other seasons as they are.
+
+    If the new answer has no rows for the season, the old ones go: the other
+    seasons are written again, as a dynamic overwrite cannot empty a partition.
+    """
+    one = df.where(F.col("season") == season).select(*PUBLISHED[name].columns)
     path = f"{target.rstrip('/')}/{name}"
-    one.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("season").parquet(path)
-    return df.sparkSession.read.parquet(path).where(F.col("season") == season).count()
+    if one.isEmpty():
+        others = read_published(df.sparkSession, target, name).where(F.col("season") != season)
+        with scratch_copy(others, ["season"]) as kept:
+            kept.write.mode("overwrite").partitionBy("season").parquet(path)
+    else:
+        one.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("season").parquet(path)
+    return read_published(df.sparkSession, target, name).where(F.col("season") == season).count()
 
 
 def full_refresh(spark: SparkSession, src_root: str, target: str, source_format: str = "parquet") -> DataFrame:
@@ -188,7 +210,7 @@ def write_by_season(spark: SparkSession, src_root: str, target: str) -> DataFram
     for name in PER_SEASON:
         publish_table(answers[name], target, name)
         counts = (
-            spark.read.parquet(f"{target.rstrip('/')}/{name}")
+            read_published(spark, target, name)
             .groupBy("season")
             .agg(F.count(F.lit(1)).alias("row_count"))
             .select(F.lit(name).alias("table_name"), F.col("season").cast("int"), "row_count")
@@ -200,7 +222,7 @@ def write_by_season(spark: SparkSession, src_root: str, target: str) -> DataFram
 def read_result_table(spark: SparkSession, target: str, name: str) -> DataFrame:
     """A published answer read back whole, in its published order."""
     spec = PUBLISHED[name]
-    df = spark.read.parquet(f"{target.rstrip('/')}/{name}").select(*spec.columns)
+    df = read_published(spark, target, name)
     return df.orderBy(*spec.sort_columns()) if spec.order else df
 
 
@@ -211,7 +233,7 @@ def read_season_report(spark: SparkSession, target: str, name: str, season: int
     """
     spec = PUBLISHED[name]
     wanted = season - 1 if name == "season_run_growth" else season
-    df = spark.read.parquet(f"{target.rstrip('/')}/{name}").where(F.col("season") == wanted)
+    df = read_published(spark, target, name).where(F.col("season") == wanted)
     return df.select(*spec.columns).orderBy(*spec.sort_columns())
 
 
@@ -221,14 +243,18 @@ def publish_results_jdbc(
     url: str,
     properties: dict[str, str],
     max_connections: int = 4,
+    source_format: str = "parquet",
 ) -> DataFrame:
     """Replace the ten answers in a relational database, one table each.
 
+    With ``source_format="csv"`` this is the daily job from raw files to the
+    database in one call.
+
     Arrays are written as JSON text. Writers use at most ``max_connections``
     connections at once. Returns (table_name, row_count) as read back.
     """
     checkpoint_root(spark)
-    answers = compute_answers(read_inputs(spark, src_root))
+    answers = compute_answers(read_inputs(spark, src_root, source_format))
     counts = []
     for name, df in answers.items():
         spec = PUBLISHED[name]
@@ -251,6 +277,34 @@ def read_jdbc_table(spark: SparkSession, url: str, name: str, properties: dict[s
     return df.orderBy(*spec.sort_columns()) if spec.order else df
 
 
+def read_season_from_jdbc(spark: SparkSession, url: str, season: int, properties: dict[str, str]) -> DataFrame:
+    """The four per-season answers of one season, read from the database in one table.
+
+    ``report`` names the answer and ``player`` the batsman or bowler; columns
+    that an answer lacks are null. For growth, ``season`` is the later one of
+    the pair. The database applies the filter and sends that season only.
+    """
+    numbers = ("player_id", "runs", "balls", "next_runs", "average_runs", "growth_ratio", "wickets", "runs_given", "overs", "economy")
+    parts = []
+    for name in PER_SEASON:
+        columns = PUBLISHED[name].columns
+        wanted = "next_season" if "next_season" in columns else "season"
+        rows = spark.read.jdbc(url, name, properties=properties).where(F.col(wanted) == season)
+
+        def given(column: str, columns: tuple[str, ...] = columns) -> Column:
+            return (F.col(column) if column in columns else F.lit(None)).cast(COLUMN_TYPES[column]).alias(column)
+
+        player = "batsman" if "batsman" in columns else "bowler"
+        first, *rest = numbers
+        parts.append(
+            rows.select(
+                F.lit(name).alias("report"), given("season"), given("next_season"), given(first),
+                F.col(player).alias("player"), *(given(c) for c in rest),
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
 # Entry points over a table folder. Outputs go to fresh folders under the
 # session's checkpoint folder; the in-process database lives in this JVM.
 
@@ -282,5 +336,13 @@ def publish_results_jdbc_at(spark: SparkSession, root: str) -> DataFrame:
     return publish_results_jdbc(spark, root, url, props)
 
 
+def season_page_from_database_at(spark: SparkSession, root: str, season: int = 2017) -> DataFrame:
+    """Publish the answers to an in-process database and read one season of the per-season ones back."""
+    url = f"jdbc:derby:memory:crease_{uuid.uuid4().hex};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    publish_results_jdbc(spark, root, url, props)
+    return read_season_from_jdbc(spark, url, season, props)
+
+
 def stage_dataset_at(spark: SparkSession, root: str) -> DataFrame:
     return stage_dataset(spark, root, new_folder(spark, "landing"))

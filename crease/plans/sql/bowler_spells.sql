@@ -17,7 +17,9 @@ with resolved as (
          count(*) filter (where coalesce(wides = 0 and noballs = 0, false)) as l
   from resolved where bowler is not null group by all
 ), i as (
-  select *, over_id - 2 * row_number() over (partition by match_id, innings_no, bowler order by over_id) as s from o
+  select *, sum(b) over (partition by match_id, innings_no, bowler order by over_id) as s from (
+    select *, case when over_id - lag(over_id) over (partition by match_id, innings_no, bowler order by over_id) = 2
+              then 0 else 1 end as b from o)
 ), t as (
   select match_id, innings_no, bowler, min(over_id) as first_over, max(over_id) as last_over, count(*) as overs,
          cast(sum(r) as bigint) as runs_conceded, cast(sum(w) as bigint) as wickets, sum(l) as legal_balls

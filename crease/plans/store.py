@@ -9,13 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.operators.resolve import DELIVERY_KEY, latest_per_key, mark_resolved
+from crease.operators.resolve import DELIVERY_KEY, latest_per_key
 from crease.sources.tables import read_table
-from crease.sources.workspace import new_folder
+from crease.sources.workspace import new_folder, table_exists
 
 # Resolved deliveries are spread over this many hash buckets of match_id; a
 # merge rewrites only the buckets its batch touches.
@@ -48,7 +47,8 @@ def merge_into_store(spark: SparkSession, path: str, batch: DataFrame, staging:
     touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
     if not touched:
         return
-    stored = spark.read.parquet(path).where(F.col("bucket").isin(touched))
+    # With the batch's schema, so that a store without rows can be read too.
+    stored = spark.read.schema(incoming.schema).parquet(path).where(F.col("bucket").isin(touched))
     merged = latest_per_key(stored.select(*columns, "bucket").unionByName(incoming), DELIVERY_KEY, cluster_by="match_id")
     merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
     (
@@ -62,8 +62,8 @@ def merge_into_store(spark: SparkSession, path: str, batch: DataFrame, staging:
 
 
 def read_store(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """The resolved store, marked as resolved so analyses do not resolve it again."""
-    return mark_resolved(spark.read.parquet(path).select(*columns))
+    """The resolved store."""
+    return spark.read.parquet(path).select(*columns)
 
 
 def upsert_delivery_corrections(
@@ -84,12 +84,10 @@ def upsert_delivery_corrections(
 
 
 def _committed_days(spark: SparkSession, log: str) -> list[dt.date]:
-    try:
-        # One small row per committed day.
-        rows = spark.read.parquet(log).select("day").collect()
-    except AnalysisException:
+    if not table_exists(spark, log):
         return []
-    return sorted(r["day"] for r in rows)
+    # One small row per committed day.
+    return sorted({r["day"] for r in spark.read.parquet(log).select("day").collect()})
 
 
 def append_by_arrival_day(
@@ -97,8 +95,12 @@ def append_by_arrival_day(
     balls: DataFrame,
     store: str,
     max_days: int | None = None,
+    redo_last: bool = True,
 ) -> list[dt.date]:
-    """Append the deliveries of arrival days after the last committed one.
+    """Append the deliveries of arrival days from the last committed one on.
+
+    The last committed day is written anew, since more of its rows may have
+    arrived after it was committed; ``redo_last=False`` leaves it as it is.
 
     Each calendar day of ``ingested_at`` is one batch, taken in order. A run
     writes up to ``max_days`` pending days into partitions (season,
@@ -112,7 +114,7 @@ def append_by_arrival_day(
     done = _committed_days(spark, log)
     mark = done[-1] if done else None
     day = F.to_date("ingested_at")
-    pending = balls if mark is None else balls.where(day > F.lit(mark))
+    pending = balls if mark is None else balls.where((day >= F.lit(mark)) if redo_last else (day > F.lit(mark)))
     days = pending.select(day.alias("day")).distinct()
     if max_days is not None:
         # The next ``max_days`` days only: a small sorted top-k, not a full sort.
@@ -139,8 +141,9 @@ def store_season_counts(spark: SparkSession, store: str) -> DataFrame:
 
 def incremental_season_store(spark: SparkSession, balls: DataFrame, store: str, days_per_run: int | None = None) -> DataFrame:
     """Run the appender until no day is pending; return rows per season."""
-    while append_by_arrival_day(spark, balls, store, days_per_run):
-        pass
+    redo = True
+    while append_by_arrival_day(spark, balls, store, days_per_run, redo_last=redo):
+        redo = False
     return store_season_counts(spark, store)
 
 

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease import schemas
+from crease.sources.workspace import scratch_copy, table_exists
 
 
 def delivery_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
@@ -48,26 +46,20 @@ def upsert_rows(
     if not touched:
         return
     merged = changed
-    try:
+    if table_exists(spark, table):
         existing = spark.read.parquet(table)
-        cond = None
+        cond = F.lit(False)
         for values in touched:
-            one = None
+            one = F.lit(True)
             for c, v in zip(partitions, values):
-                term = F.col(c).isNull() if v is None else (F.col(c) == F.lit(v))
-                one = term if one is None else (one & term)
-            cond = one if cond is None else (cond | one)
+                one = one & F.col(c).eqNullSafe(F.lit(v))
+            cond = cond | one
         kept = existing.where(cond).select(*changed.columns).join(changed.select(*key), key, "left_anti")
         merged = kept.unionByName(changed)
-    except AnalysisException:
-        pass
-    staging = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").partitionBy(*partitions).parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .select(*changed.columns)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partitions)
-        .parquet(table)
-    )
+    with scratch_copy(merged, partitions, staging_root) as ready:
+        (
+            ready.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*partitions)
+            .parquet(table)
+        )

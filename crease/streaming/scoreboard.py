@@ -6,10 +6,9 @@ and a correction replaces its ball. After each micro-batch, every innings
 that received rows emits its recomputed score, which is upserted into a
 Parquet table.
 
-Corrections arrive at most weeks after the ball, so an innings' state is
-dropped once the arrival-time watermark passes its last arrival plus
-``GRACE``; the state store then holds only recent innings, not the whole
-history. Its last score is already in the table.
+State is kept for every innings, so a correction of any age finds the balls
+that it corrects. For long histories, use the RocksDB state store
+(``spark.sql.streaming.stateStore.providerClass``), which keeps it on disk.
 """
 
 from __future__ import annotations
@@ -18,7 +17,6 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from crease.functions.measures import NOT_A_WICKET
@@ -33,9 +31,6 @@ STATE_SCHEMA = (
 )
 OUTPUT_SCHEMA = "match_id bigint, innings_no int, team_batting bigint, total_runs bigint, wickets bigint, legal_balls bigint"
 MATCH_BUCKETS = 16
-# How long after its last arrival an innings can still receive a correction.
-GRACE = "45 days"
-GRACE_MS = 45 * 24 * 3600 * 1000
 
 
 _INT_FIELDS = {"over_id", "ball_id", "team_batting", "runs_scored", "extra_runs", "wides", "noballs"}
@@ -58,9 +53,6 @@ def _rank(row: tuple) -> tuple:
 
 def _score(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     match_id, innings_no = key
-    if state.hasTimedOut:
-        state.remove()
-        return
     cols = ["over_id", "ball_id", "ingested_at", *BALL_FIELDS]
     known = pd.DataFrame([tuple(b) for b in state.get[0]], columns=cols) if state.exists else pd.DataFrame(columns=cols)
     frames = [known] + [b[cols] for b in batches]
@@ -73,8 +65,6 @@ def _score(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> It
         if ball not in latest or _rank(version) > _rank(latest[ball]):
             latest[ball] = version
     state.update(([tuple(ball) + tuple(v) for ball, v in latest.items()],))
-    newest = max(v[0] for v in latest.values())
-    state.setTimeoutTimestamp(int(pd.Timestamp(newest).value // 1_000_000) + GRACE_MS)
     team = [v[1] for v in latest.values() if v[1] is not None]
     runs = sum((v[2] or 0) + (v[3] or 0) for v in latest.values())
     wickets = sum(1 for v in latest.values() if v[6] is not None and v[6] not in NOT_A_WICKET)
@@ -87,12 +77,9 @@ def _score(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> It
 
 def innings_score_updates(stream: DataFrame) -> DataFrame:
     """Updated (match_id, innings_no) scores after each micro-batch."""
-    rows = stream.select(
-        "match_id", "innings_no", "over_id", "ball_id", "ingested_at", *BALL_FIELDS,
-        F.col("ingested_at").cast("timestamp").alias("_arrival"),
-    ).withWatermark("_arrival", GRACE)
+    rows = stream.select("match_id", "innings_no", "over_id", "ball_id", "ingested_at", *BALL_FIELDS)
     return rows.groupBy("match_id", "innings_no").applyInPandasWithState(
-        _score, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
+        _score, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
 
 

@@ -64,10 +64,9 @@ def test_stratified_sample_sizes_and_rerun(spark, root):
     assert again.exceptAll(sample).count() == 0 and sample.exceptAll(again).count() == 0
 
 
-@pytest.mark.parametrize("rate", [None, 0.7])
-def test_heavy_hitters_bounds(spark, root, rate):
+def test_heavy_hitters_bounds(spark, root):
     balls = read_table(spark, root, "ball_by_ball")
-    got = approx.approx_matchup_heavy_hitters(balls, rate=rate).toPandas()
+    got = approx.approx_matchup_heavy_hitters(balls).toPandas()
     exact = (
         resolve_deliveries(balls).where("striker is not null and bowler is not null")
         .groupBy("striker", "bowler").count().toPandas()

@@ -106,6 +106,8 @@ def test_replace_one_season_alone(spark, small):
     before = spark.read.parquet(os.path.join(target, "season_wickets")).groupBy("season").count().toPandas()
     # Replace 2017 with an empty answer: only that season goes.
     refresh.replace_season(answers["season_wickets"].where("player_id < 0"), target, "season_wickets", 2017)
+    left = {r.season for r in refresh.read_published(spark, target, "season_wickets").select("season").distinct().collect()}
+    assert left == {int(x) for x in before.season} - {2017}
     refresh.replace_season(answers["season_wickets"], target, "season_wickets", 2017)
     after = spark.read.parquet(os.path.join(target, "season_wickets")).groupBy("season").count().toPandas()
     assert sorted(map(tuple, before.values.tolist())) == sorted(map(tuple, after.values.tolist()))
@@ -160,19 +162,11 @@ def test_incremental_store_survives_a_stop(spark, small):
     assert g == e
 
 
-def test_resolved_store_is_not_resolved_again(spark, medium):
-    from crease.operators.resolve import is_resolved
-    from crease.plans import innings
-
+def test_resolving_the_resolved_store_changes_nothing(spark, medium):
     balls = read_table(spark, medium, "ball_by_ball")
     path = _scratch() + "/store"
     store.build_resolved_store(balls, path)
     stored = store.read_store(spark, path, balls.columns)
-    assert is_resolved(stored)
-    from_store = innings.team_innings_totals(stored)
-    assert "Window" not in from_store._jdf.queryExecution().executedPlan().toString()
-    _same(from_store, innings.team_innings_totals(balls))
-    # Resolving twice is the same as resolving once, and the second time is free.
-    once = resolve_deliveries(balls)
-    assert is_resolved(once)
-    _same(resolve_deliveries(once), once)
+    _same(resolve_deliveries(stored), stored)
+    # Resolved rows together with raw ones are resolved as a whole.
+    _same(resolve_deliveries(stored.unionByName(balls)), stored)
