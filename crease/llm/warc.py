@@ -163,7 +163,9 @@ def read_records(index: DataFrame) -> DataFrame:
 
     kinds = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
     schema = pa.schema([(n, kinds[t]) for n, t in (part.split(" ") for part in RECORD.split(", "))])
-    placed = index.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    # By the size of the records: to Spark, these short rows would look like work for one task.
+    tasks = 1 + (index.agg(F.sum("length")).first()[0] or 0) // (2 * READ_BYTES)
+    placed = index.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
     return placed.mapInArrow(read, RECORD)
 
 
