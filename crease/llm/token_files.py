@@ -62,9 +62,11 @@ def unpack(block: bytes) -> np.ndarray:
     low, count, odd, width = _HEADER.unpack_from(block)
     size = -(-count * width // 8)
     packed = np.frombuffer(block, np.uint8, size, _HEADER.size)
-    bits = np.zeros((count, 32), np.uint8)
+    octets = -(-width // 8)
+    bits, ids = np.zeros((count, 8 * octets), np.uint8), np.zeros((count, 4), np.uint8)
     bits[:, :width] = np.unpackbits(packed, bitorder="little", count=count * width).reshape(count, width)
-    ids = np.packbits(bits, axis=1, bitorder="little").view("<u4").ravel()
+    ids[:, :octets] = np.packbits(bits, axis=1, bitorder="little")
+    ids = ids.view("<u4").ravel()
     at, above = np.frombuffer(block, "<u4", 2 * odd, _HEADER.size + size).reshape(2, odd)
     ids[at] |= above << width
     return ids + np.uint32(low)
@@ -175,11 +177,18 @@ class WordCache(dict):
         """The ids of each whole text. New words are encoded together, which is faster than one by one."""
         if len(self) > self.LIMIT:
             self.clear()
-        split = [self.words(text) for text in texts]
-        known = [list(map(self.get, words)) for words in split]
-        new = {w for words, ids in zip(split, known) for w, i in zip(words, ids) if i is None}
+        rows, new = [], set()
+        for text in texts:
+            words = self.words(text)
+            ids = list(map(self.get, words))
+            gaps = {k: words[k] for k, found in enumerate(ids) if found is None} if None in ids else {}
+            rows.append((ids, gaps))
+            new.update(gaps.values())
         self.learn([word for word in new if word.isalpha()])
-        return [b"".join([self[w] if i is None else i for w, i in zip(words, ids)]) for words, ids in zip(split, known)]
+        for ids, gaps in rows:
+            for k, word in gaps.items():
+                ids[k] = self[word]
+        return [b"".join(ids) for ids, _ in rows]
 
     def __missing__(self, word: str) -> bytes:
         letters = word.rstrip(self.MARKS)
