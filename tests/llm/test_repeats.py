@@ -33,10 +33,10 @@ def test_merged_orders_find_the_first_holder(shard_bytes):
     rng = random.Random(shard_bytes)
     texts = [bytes(rng.choice(b"\0ab\xff") for _ in range(rng.randint(6, 40))) for _ in range(60)]
     docs = np.array([rng.randint(0, 30) for _ in texts])
-    got = first_holders(texts, docs, 6, shard_bytes)
-    for text, found in zip(texts, got):
+    got, starts = first_holders(texts, docs, 6, shard_bytes)
+    for text, start in zip(texts, starts):
         want = [min(d for d, t in zip(docs, texts) if text[k : k + 6] in t) for k in range(len(text) - 5)]
-        assert found.tolist() == want
+        assert got[start : start + len(want)].tolist() == want
 
 
 def collected(found):
