@@ -61,12 +61,11 @@ def unpack(block: bytes) -> np.ndarray:
     """The ids of a block."""
     low, count, odd, width = _HEADER.unpack_from(block)
     size = -(-count * width // 8)
-    packed = np.frombuffer(block, np.uint8, size, _HEADER.size)
-    octets = -(-width // 8)
-    bits, ids = np.zeros((count, 8 * octets), np.uint8), np.zeros((count, 4), np.uint8)
-    bits[:, :width] = np.unpackbits(packed, bitorder="little", count=count * width).reshape(count, width)
-    ids[:, :octets] = np.packbits(bits, axis=1, bitorder="little")
-    ids = ids.view("<u4").ravel()
+    # Each value lies within the 8 bytes from the one in which it begins.
+    room = block[_HEADER.size : _HEADER.size + size] + bytes(8)
+    bits = np.arange(0, count * width, width) if width else np.zeros(count, np.int64)
+    ids = np.ndarray((size + 1,), "<u8", room, strides=(1,))[bits >> 3] >> (bits & 7).view(np.uint64)
+    ids = (ids & np.uint64((1 << width) - 1)).astype("<u4")
     at, above = np.frombuffer(block, "<u4", 2 * odd, _HEADER.size + size).reshape(2, odd)
     ids[at] |= above << width
     return ids + np.uint32(low)
