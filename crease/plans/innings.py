@@ -70,18 +70,18 @@ def chase_required_rate(balls: DataFrame) -> DataFrame:
     Only matches with deliveries in both innings 1 and 2. The target is the
     first-innings total plus one.
     """
-    resolved = resolve_deliveries(balls, INNINGS_COLUMNS).where(F.col("innings_no").isin(1, 2))
-    firsts = innings_totals(resolved.where(F.col("innings_no") == 1)).select(
-        "match_id", (F.col("total_runs") + 1).alias("target")
-    )
-    overs = _over_totals(resolved.where(F.col("innings_no") == 2))
-    w = Window.partitionBy("match_id").orderBy("over_id").rowsBetween(Window.unboundedPreceding, 0)
+    resolved = resolve_deliveries(balls, INNINGS_COLUMNS)
+    overs = _over_totals(resolved.where(F.col("innings_no").isin(1, 2) & F.col("match_id").isNotNull()))
+    first_runs = F.when(F.col("innings_no") == 1, F.col("over_runs"))
+    so_far = Window.partitionBy("match_id", "innings_no").orderBy("over_id").rowsBetween(Window.unboundedPreceding, 0)
     chase = overs.select(
         "match_id",
+        "innings_no",
         "over_id",
-        F.sum("over_runs").over(w).alias("runs_so_far"),
-        F.sum("over_legal").over(w).alias("legal_so_far"),
-    ).join(firsts, "match_id")
+        (F.sum(first_runs).over(Window.partitionBy("match_id")) + 1).alias("target"),
+        F.sum("over_runs").over(so_far).alias("runs_so_far"),
+        F.sum("over_legal").over(so_far).alias("legal_so_far"),
+    ).where((F.col("innings_no") == 2) & F.col("target").isNotNull())
     needed = F.col("target") - F.col("runs_so_far")
     left = F.lit(BALLS_PER_INNINGS) - F.col("legal_so_far")
     return chase.select(

@@ -57,6 +57,11 @@ def test_resolution_and_innings_totals_share_one_shuffle(spark, small):
     assert plan.count("Exchange") == 1
 
 
+@pytest.mark.parametrize("analysis", [innings.chase_required_rate_at, batting.season_run_growth_at, batting.season_run_growth_pct_at])
+def test_deliveries_are_read_once(spark, small, analysis):
+    assert _plan(analysis(spark, small)).count("ball_by_ball.parquet") == 1
+
+
 def test_building_an_analysis_runs_no_job(spark, small):
     sc = spark.sparkContext
     # Read the inputs first (schema discovery may list files).
