@@ -98,8 +98,9 @@ def mix(docs: DataFrame, power: float = 0.5, min_share: float = 0.02, seed: int
     The target of a value is its share of all tokens to the ``power``, scaled
     to a total of 1. Values with less than ``min_share`` of the tokens are
     raked together as one, so each dimension has at most 1 / ``min_share``
-    values of its own. The sample is as large as the value that gains most
-    allows: that value is kept whole, others in part.
+    values of its own. If even together they have less, they are raked with
+    the smallest of the other values. The sample is as large as the value that
+    gains most allows: that value is kept whole, others in part.
 
     Takes the columns doc_id, text, source and lang. Returns one row per input
     row: ``doc_id``, ``source``, ``lang``, ``topic``, ``n_tokens``,
@@ -116,8 +117,11 @@ def mix(docs: DataFrame, power: float = 0.5, min_share: float = 0.02, seed: int
     total = named.agg(F.sum("n_tokens")).first()[0] or 0
     for d in DIMENSIONS:
         large = named.groupBy(f"_{d}").agg(F.sum("n_tokens").alias("n")).where(F.col("n") >= max(1, min_share * total))
-        values = [r[0] for r in large.collect()]
-        named = named.withColumn(f"_{d}", F.when(F.col(f"_{d}").isin(values), F.col(f"_{d}")).otherwise(OTHERS))
+        values = {r[0]: r.n for r in large.collect()}
+        # A few odd rows raked alone would be the value that gains most, and shrink the whole sample.
+        few = bool(values) and total - sum(values.values()) < min_share * total
+        rest = min(values, key=lambda v: (values[v], v)) if few else OTHERS
+        named = named.withColumn(f"_{d}", F.when(F.col(f"_{d}").isin(list(values)), F.col(f"_{d}")).otherwise(rest))
     keys = [f"_{d}" for d in DIMENSIONS]
     cells = named.where("n_tokens > 0").groupBy(*keys).agg(F.sum("n_tokens").alias("n")).orderBy(*keys).collect()
 

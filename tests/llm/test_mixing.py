@@ -32,6 +32,14 @@ def test_odd_rows(spark):
     assert mix(docs.limit(0)).count() == 0
 
 
+def test_a_rare_value_does_not_shrink_the_sample(spark):
+    rows = [(k, "some words here", "ab"[k % 2], "en") for k in range(2000)]
+    docs = spark.createDataFrame([*rows, (2000, "some words here", "rare", None)], SCHEMA)
+    found = {r.doc_id: r.probability for r in mix(docs).collect()}
+    assert sum(found.values()) > 0.95 * len(found)
+    assert found[2000] > 0.95
+
+
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 def test_expected_margins_follow_their_targets(spark, data_dir, tables):
     root = os.path.join(data_dir, tables)
