@@ -157,8 +157,12 @@ class LanguageModel:
 
 
 def train(labelled: DataFrame, rows: int = 3000, chars: int = 4000) -> LanguageModel | None:
-    """A model of the languages in (id, text, label), fitted on at most ``rows`` rows; None without any."""
-    samples = [(text.encode(), label) for text, label in training_texts(labelled, rows, chars) if _LETTER.search(text)]
+    """A model of all languages in (id, text, label), fitted on about ``rows`` rows; None without any.
+
+    Texts without a letter teach nothing and are left out.
+    """
+    lettered = labelled.where(F.col("text").rlike(r"[\p{L}\p{Nl}\p{No}]"))
+    samples = [(text.encode(), label) for text, label in training_texts(lettered, rows, chars, even=True)]
     if not samples:
         return None
     model = LanguageModel(sorted({label for _, label in samples}))

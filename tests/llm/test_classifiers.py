@@ -5,6 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from crease.llm.language import LanguageModel, identify, identify_at, trained_on
+from crease.llm.language import train as train_languages
+from crease.llm.samples import training_texts
 from crease.llm.text_quality import score_quality, score_quality_at, train
 
 # Made-up texts, not taken from any corpus.
@@ -42,6 +44,17 @@ def test_held_out_languages_are_found(spark, medium, documents):
     assert found.score.between(0, 1).all()
 
 
+def test_rare_languages_are_learned(spark):
+    # Made-up texts: two common languages, and three with one lettered text each.
+    common = spark.range(20_000).selectExpr("id", "'some words here' as text", "if(id % 2 = 0, 'aa', 'bb') as label")
+    rare = [(20_000 + k, text, label) for k, label in enumerate(("cc", "dd", "ee")) for text in ("andere woorden", "12 345")]
+    labelled = common.union(spark.createDataFrame(rare, "id long, text string, label string"))
+    assert train_languages(labelled, rows=100).languages == ["aa", "bb", "cc", "dd", "ee"]
+    assert len(train_languages(labelled, rows=2).languages) == 5
+    got = [label for _, label in training_texts(labelled, 100, 50, even=True)]
+    assert len(got) == 100 and got.count("aa") == 47 and got.count("cc") == 2
+
+
 def test_language_of_odd_rows(spark, documents):
     docs = spark.createDataFrame(ODD, "doc_id long, text string").selectExpr("*", "'x' as score", "1 as lang_pred")
     got = {r.doc_id: (r.lang_pred, r.score) for r in identify(docs, trained_on(documents)).collect()}
