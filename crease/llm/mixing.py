@@ -16,47 +16,91 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.llm.embedding_duplicates import spherical_kmeans, unit
-from crease.llm.samples import training_texts
+from crease.llm.samples import chosen
 from crease.llm.shingles import word_hashes
 from crease.sources.tables import read_table
 from crease.sources.workspace import new_folder
 
 DIMENSIONS = ("source", "lang", "topic")
 OTHERS = "(others)"
+SIZE = 4096  # places of a profile
+UNIT = 1 << 24  # profiles are summed in fractions of this
 
 
-def word_profile(text: bytes | None, size: int = 4096) -> tuple[np.ndarray, int]:
+def word_profile(text: bytes | None) -> tuple[np.ndarray, int]:
     """A text's words as a unit vector of hashed log counts, and their number."""
     h = word_hashes(text)
-    row = np.log1p(np.bincount((h & np.uint64(size - 1)).astype(np.int64), minlength=size))
+    row = np.log1p(np.bincount((h & np.uint64(SIZE - 1)).astype(np.int64), minlength=SIZE))
     return row / max(1.0, float(np.sqrt(row @ row))), len(h)
 
 
 class Topics:
     """Centres of topics. Profiles are compared less the mean of their language, so that topics do not just repeat it."""
 
-    def __init__(self, sample: list[tuple[str | None, bytes]], k: int):
-        self.means: dict[str | None, np.ndarray] = {}
-        self.centres = np.zeros((1, 4096))
-        profiles = np.array([word_profile(text)[0] for _, text in sample])
-        langs = [lang for lang, _ in sample]
-        for lang in set(langs):
-            self.means[lang] = profiles[[x == lang for x in langs]].mean(axis=0)
+    def __init__(self, sample: list[tuple[str | None, np.ndarray]], means: dict[str | None, np.ndarray], k: int):
+        self.centres = np.zeros((1, SIZE))
         if sample:
-            self.centres = spherical_kmeans(unit(profiles - np.array([self.means[x] for x in langs])), k)
+            self.centres = spherical_kmeans(unit(np.array([row - means[lang] for lang, row in sample])), k)
+        self.usual = {lang: self.centres @ mean for lang, mean in means.items()}
 
     def nearest(self, lang: str | None, profile: np.ndarray) -> str:
-        return f"topic{int((self.centres @ (profile - self.means.get(lang, 0))).argmax())}"
+        return f"topic{int((self.centres @ profile - self.usual[lang]).argmax())}"
 
 
-def find_topics(docs: DataFrame, k: int = 8, rows: int = 2000, chars: int = 20_000) -> Topics:
-    """``k`` topics, fitted on at most ``rows`` texts of which ``chars`` characters are read."""
-    texts = docs.where(F.octet_length("text") > 0).select(F.col("doc_id").alias("id"), "text", F.coalesce("lang", F.lit("")).alias("label"))
-    return Topics([(lang or None, text.encode()) for text, lang in training_texts(texts, rows, chars)], k)
+def language_means(docs: DataFrame) -> dict[str | None, np.ndarray]:
+    """The mean profile of all texts with words, for each language of (text, lang)."""
+
+    def rows_of(sums: dict[str | None, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        for lang, total in sums.items():
+            at = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang] * len(at), pa.string()), pa.array(at, pa.int32()), pa.array(total[at])], names=["lang", "at", "total"]
+            )
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[str | None, np.ndarray] = {}
+        for batch in batches:
+            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
+                row, n = word_profile(text.as_py())
+                if not n:
+                    continue
+                if lang not in sums:
+                    if len(sums) >= 500:
+                        yield from rows_of(sums)
+                        sums = {}
+                    sums[lang] = np.zeros(SIZE + 1, np.int64)
+                # Whole numbers, whose sum is the same in any order. The last place counts the texts.
+                sums[lang][:SIZE] += np.rint(row * UNIT).astype(np.int64)
+                sums[lang][SIZE] += 1
+        yield from rows_of(sums)
+
+    places = docs.select("lang", "text").mapInArrow(add, "lang string, at int, total long").groupBy("lang", "at").agg(F.sum("total").alias("total"))
+    means = {}
+    by_lang = places.groupBy("lang").agg(F.collect_list(F.struct("at", "total")).alias("places"))
+    for r in by_lang.select("lang", "places.at", "places.total").collect():
+        row = np.zeros(SIZE + 1)
+        row[r["at"]] = r["total"]
+        means[r["lang"]] = row[:SIZE] / (UNIT * row[SIZE])
+    return means
+
+
+def find_topics(docs: DataFrame, k: int = 8, rows: int = 2000) -> Topics:
+    """``k`` topics of (doc_id, lang, text): language means over all texts, centres fitted on at most ``rows`` whole texts."""
+
+    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [word_profile(text.as_py()) for text in batch.column("text")]
+            packed = pa.array([row.astype(np.float32).tobytes() if n else None for row, n in found], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("lang"), packed], names=["id", "lang", "profile"])
+
+    texts = docs.where(F.octet_length("text") > 0).select(F.col("doc_id").alias("id"), "lang", "text")
+    profiled = chosen(texts, rows).mapInArrow(profile, "id long, lang string, profile binary").where("profile is not null")
+    sample = sorted(profiled.limit(rows).collect(), key=lambda r: (str(r.id), r.profile, str(r.lang)))
+    return Topics([(r.lang, np.frombuffer(r.profile, np.float32)) for r in sample], language_means(texts), k)
 
 
 def measured(docs: DataFrame, topics: Topics) -> DataFrame:
-    """(doc_id, source, lang, topic, n_tokens): each document's nearest topic and number of words."""
+    """(doc_id, source, lang, topic, n_tokens) of (doc_id, source, lang, text): each document's nearest topic and number of words."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -68,10 +112,7 @@ def measured(docs: DataFrame, topics: Topics) -> DataFrame:
                 names=["doc_id", "source", "lang", "topic", "n_tokens"],
             )
 
-    narrow = docs.select(
-        F.col("doc_id").cast("long"), F.col("source").cast("string"), F.col("lang").cast("string"), F.col("text").cast("binary").alias("text")
-    )
-    return narrow.mapInArrow(measure, "doc_id long, source string, lang string, topic string, n_tokens long")
+    return docs.mapInArrow(measure, "doc_id long, source string, lang string, topic string, n_tokens long")
 
 
 def rake(tokens: np.ndarray, codes: list[np.ndarray], targets: list[np.ndarray], most: float = np.inf, rounds: int = 1000) -> np.ndarray:
@@ -110,7 +151,10 @@ def mix(docs: DataFrame, power: float = 0.5, min_share: float = 0.02, seed: int
     """
     spark = docs.sparkSession
     folder = new_folder(spark, "mixing")
-    measured(docs, find_topics(docs)).write.parquet(folder)
+    narrow = docs.select(
+        F.col("doc_id").cast("long"), F.col("source").cast("string"), F.col("lang").cast("string"), F.col("text").cast("binary").alias("text")
+    )
+    measured(narrow, find_topics(narrow)).write.parquet(folder)
     found = spark.read.parquet(folder)
 
     named = found.select("*", *(F.coalesce(d, F.lit("(none)")).alias(f"_{d}") for d in DIMENSIONS))

@@ -11,15 +11,20 @@ def fold(id_col: str, folds: int) -> Column:
     return F.pmod(F.crc32(F.col(id_col).cast("string").cast("binary")), F.lit(folds))
 
 
+def chosen(df: DataFrame, rows: int) -> DataFrame:
+    """All rows of ``df`` if there are at most ``rows``, else mostly fewer than that, chosen by a hash of ``id``."""
+    total = df.count()
+    if total <= rows:
+        return df
+    return df.where(F.pmod(F.xxhash64("id"), F.lit(1 << 40)) < int(0.9 * rows / total * (1 << 40)))
+
+
 def about(df: DataFrame, rows: int) -> DataFrame:
     """All rows of ``df`` if there are at most ``rows``, else nearly as many, chosen by a hash of ``id``.
 
     Only chosen rows leave their tasks, however many tasks there are.
     """
-    total = df.count()
-    if total <= rows:
-        return df
-    return df.where(F.pmod(F.xxhash64("id"), F.lit(1 << 40)) < int(0.9 * rows / total * (1 << 40))).limit(rows)
+    return chosen(df, rows).limit(rows)
 
 
 def about_each(df: DataFrame, rows: int) -> DataFrame:

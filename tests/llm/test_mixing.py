@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from crease.llm.mixing import mix, mix_at, rake
+from crease.llm.mixing import find_topics, mix, mix_at, rake, word_profile
 
 SCHEMA = "doc_id long, text string, source string, lang string"
 
@@ -40,6 +40,16 @@ def test_a_rare_value_does_not_shrink_the_sample(spark):
     assert found[2000] > 0.95
 
 
+def test_topics_know_the_mean_of_every_language(spark):
+    rows = [(k, f"some words {k % 7}", "a", "en") for k in range(3000)]
+    rare = [(3000 + k, f"{'x ' * 9000} andere woorden {k}", "a", lang) for k, lang in enumerate(["nl", "", None, "nl"])]
+    docs = spark.createDataFrame(rows + rare, SCHEMA).withColumn("text", F.col("text").cast("binary"))
+    topics = find_topics(docs, k=3, rows=20)
+    assert set(topics.usual) == {"en", "nl", "", None}
+    mean = np.mean([word_profile(r[1].encode())[0] for r in (rare[0], rare[3])], axis=0)
+    assert np.allclose(topics.usual["nl"], topics.centres @ mean, atol=1e-5)
+
+
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 def test_expected_margins_follow_their_targets(spark, data_dir, tables):
     root = os.path.join(data_dir, tables)
