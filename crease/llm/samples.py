@@ -47,13 +47,22 @@ def about_each(df: DataFrame, rows: int) -> DataFrame:
     return near.withColumn("rank", rank).where(F.col("rank") <= F.col("part")).select(df.columns)
 
 
+def from_all_over(text: Column, chars: int, pieces: int = 20) -> Column:
+    """Texts of at most ``chars`` characters, and of longer ones as many in equal pieces from the beginning to the end."""
+    size = chars // pieces
+    step = (F.length(text) - size) / (pieces - 1)
+    starts = F.sequence(F.lit(0), F.lit(pieces - 1))
+    parts = F.transform(starts, lambda k: F.substr(text, F.floor(k * step).cast("int") + 1, F.lit(size)))
+    return F.when(F.length(text) <= chars, text).otherwise(F.array_join(parts, "\n"))
+
+
 def training_texts(labelled: DataFrame, rows: int, chars: int, even: bool = False) -> list[tuple[str, object]]:
-    """Text and label of at most ``rows`` rows of (id, text, label), each text cut at ``chars`` characters.
+    """Text and label of at most ``rows`` rows of (id, text, label); of longer texts, ``chars`` characters from all over them.
 
     With ``even``, each label has an equal part of the rows, as far as it has
     so many, and at least one. Rows without text or label are left out. The
     order is the same whatever the partitioning.
     """
     known = labelled.where(F.col("text").isNotNull() & F.col("label").isNotNull()).select("id", "text", "label")
-    picked = (about_each if even else about)(known, rows).select("id", F.substring("text", 1, chars).alias("text"), "label").collect()
+    picked = (about_each if even else about)(known, rows).select("id", from_all_over(F.col("text"), chars).alias("text"), "label").collect()
     return [(r.text, r.label) for r in sorted(picked, key=lambda r: (str(r.id), r.text, str(r.label)))]

@@ -55,6 +55,17 @@ def test_rare_languages_are_learned(spark):
     assert len(got) == 100 and got.count("aa") == 47 and got.count("cc") == 2
 
 
+def test_long_texts_are_learned_to_their_end(spark):
+    # Made-up texts that differ only far behind their beginning.
+    rows = [(k, "same " * 10_000 + ("fine " if k % 2 else "poor ") * 10_000, k % 2) for k in range(20)]
+    labelled = spark.createDataFrame([*rows, (20, "short", 1)], "id long, text string, label int")
+    got = training_texts(labelled, 100, 2000)
+    assert ("short", 1) in got and max(len(text) for text, _ in got) < 2000 + 20
+    assert all(text.startswith("same ") and text.endswith(("fine ", "poor ")) for text, _ in got if text != "short")
+    scores = {r.id: r.score for r in score_quality(labelled, train(labelled)).collect()}
+    assert min(scores[k] for k in range(1, 20, 2)) > 0.5 > max(scores[k] for k in range(0, 20, 2))
+
+
 def test_language_of_odd_rows(spark, documents):
     docs = spark.createDataFrame(ODD, "doc_id long, text string").selectExpr("*", "'x' as score", "1 as lang_pred")
     got = {r.doc_id: (r.lang_pred, r.score) for r in identify(docs, trained_on(documents)).collect()}
