@@ -8,7 +8,6 @@ trained here, by backpropagation through time in numpy.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,12 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crease.llm.batches import small_slices
 from crease.llm.samples import fold, training_texts
 from crease.sources.tables import read_table
 
 UNKNOWN = "und"
 SPAN = 64  # bytes that the network reads in one go
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 class ByteGRU:
@@ -161,7 +160,7 @@ def train(labelled: DataFrame, rows: int = 3000, chars: int = 4000) -> LanguageM
 
     Texts without a letter teach nothing and are left out.
     """
-    lettered = labelled.where(F.col("text").rlike(r"[\p{L}\p{Nl}\p{No}]"))
+    lettered = labelled.where(F.col("text").rlike(r"\p{L}"))
     samples = [(text.encode(), label) for text, label in training_texts(lettered, rows, chars, even=True)]
     if not samples:
         return None
@@ -179,9 +178,9 @@ def identify(docs: DataFrame, model: LanguageModel | None, text_col: str = "text
     kept = docs.drop("lang_pred", "score")
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_slices(batches, text_col):
             texts = batch.column(text_col).to_pylist()
-            at = [i for i, t in enumerate(texts) if model and t and _LETTER.search(t)]
+            at = [i for i, t in enumerate(texts) if model and t and any(map(str.isalpha, t))]
             names, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
             if at:
                 pooled = model.pooled([texts[i].encode() for i in at])

@@ -8,13 +8,17 @@ probabilities in proportion to their weights.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crease.llm.batches import small_slices
 from crease.llm.embedding_duplicates import spherical_kmeans, unit
 from crease.llm.samples import chosen
 from crease.llm.shingles import word_hashes
@@ -22,7 +26,6 @@ from crease.sources.tables import read_table
 from crease.sources.workspace import new_folder
 
 DIMENSIONS = ("source", "lang", "topic")
-OTHERS = "(others)"
 SIZE = 4096  # places of a profile
 UNIT = 1 << 24  # profiles are summed in fractions of this
 
@@ -88,8 +91,8 @@ def find_topics(docs: DataFrame, k: int = 8, rows: int = 2000) -> Topics:
     """``k`` topics of (doc_id, lang, text): language means over all texts, centres fitted on at most ``rows`` whole texts."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [word_profile(text.as_py()) for text in batch.column("text")]
+        for batch in small_slices(batches):
+            found = (word_profile(text.as_py()) for text in batch.column("text"))
             packed = pa.array([row.astype(np.float32).tobytes() if n else None for row, n in found], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("lang"), packed], names=["id", "lang", "profile"])
 
@@ -104,23 +107,42 @@ def measured(docs: DataFrame, topics: Topics) -> DataFrame:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [word_profile(text.as_py()) for text in batch.column("text")]
-            langs = batch.column("lang").to_pylist()
-            topic = [topics.nearest(lang, row) if n else None for lang, (row, n) in zip(langs, found)]
+            topic, sizes = [], []
+            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
+                row, n = word_profile(text.as_py())
+                topic.append(topics.nearest(lang, row) if n else None)
+                sizes.append(n)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], pa.array(topic, pa.string()), pa.array([n for _, n in found], pa.int64())],
+                [*batch.columns[:3], pa.array(topic, pa.string()), pa.array(sizes, pa.int64())],
                 names=["doc_id", "source", "lang", "topic", "n_tokens"],
             )
 
     return docs.mapInArrow(measure, "doc_id long, source string, lang string, topic string, n_tokens long")
 
 
+def largest_size(held: np.ndarray, power: float, whole: float) -> float:
+    """The size at which values that together hold a share of ``whole`` or less are kept whole, as is just the next larger one."""
+    held = np.sort(held)
+    first = min(np.searchsorted(np.cumsum(held), whole * held.sum(), "right"), len(held) - 1)
+    return float(np.minimum(held, held[first] ** (1 - power) * held**power).sum())
+
+
+def targets_of(held: np.ndarray, power: float, size: float) -> np.ndarray:
+    """Targets that add up to ``size``: in proportion to ``held`` to the ``power``, but none above what there is."""
+    rising = np.sort(held)
+    parts = rising**power
+    # The factor if the smallest 0, 1, 2 ... values are kept whole; the right one is the first to suit the next value.
+    factors = (size - np.cumsum(rising) + rising) / np.cumsum(parts[::-1])[::-1]
+    fits = np.flatnonzero(factors * parts <= rising * (1 + 1e-12))
+    return np.minimum(held, factors[fits[0]] * held**power) if len(fits) else held
+
+
 def rake(tokens: np.ndarray, codes: list[np.ndarray], targets: list[np.ndarray], most: float = np.inf, rounds: int = 1000) -> np.ndarray:
     """Weights, up to ``most``, of the cells of a table such that its weighted margins are ``targets``.
 
     ``codes`` has each cell's place in each margin. Margins that no weights
     meet, because cells are empty or at their limit, are met as nearly as the
-    last of ``rounds`` leaves them.
+    last of ``rounds`` leaves them; see ``missed``.
     """
     weights = np.ones(len(tokens))
     for _ in range(rounds):
@@ -133,21 +155,28 @@ def rake(tokens: np.ndarray, codes: list[np.ndarray], targets: list[np.ndarray],
     return weights
 
 
-def mix(docs: DataFrame, power: float = 0.5, min_share: float = 0.02, seed: int = 17) -> DataFrame:
+def missed(tokens: np.ndarray, weights: np.ndarray, codes: list[np.ndarray], targets: list[np.ndarray]) -> float:
+    """By how much the weighted margins miss their targets, as a share of these."""
+    return max(float(np.abs(np.bincount(c, tokens * weights, len(t)) - t).sum() / t.sum()) for c, t in zip(codes, targets))
+
+
+def mix(docs: DataFrame, power: float = 0.5, whole: float = 0.02, seed: int = 17) -> DataFrame:
     """Choose documents such that large sources, languages and topics give up part of their lead.
 
-    The target of a value is its share of all tokens to the ``power``, scaled
-    to a total of 1. Values with less than ``min_share`` of the tokens are
-    raked together as one, so each dimension has at most 1 / ``min_share``
-    values of its own. If even together they have less, they are raked with
-    the smallest of the other values. The sample is as large as the value that
-    gains most allows: that value is kept whole, others in part.
+    Every value has a target of its own: its number of tokens to the
+    ``power``, times a factor for all values, but no more than it has. The
+    sample is so large that the smallest values, with up to a share of
+    ``whole`` of the tokens together, are kept whole, and the next larger one
+    just so. It is smaller where the targets
+    of sources, languages and topics cannot be met together otherwise. What is
+    still missed then is reported by a warning.
 
     Takes the columns doc_id, text, source and lang. Returns one row per input
     row: ``doc_id``, ``source``, ``lang``, ``topic``, ``n_tokens``,
     ``probability`` and ``sampled``. The choice depends on the id alone, so
     rows that repeat an id share it. Null is a value like others. Documents
-    without words weigh nothing and are not sampled.
+    without words weigh nothing and are not sampled. The weights of all
+    combinations of source, language and topic are worked out in one place.
     """
     spark = docs.sparkSession
     folder = new_folder(spark, "mixing")
@@ -157,31 +186,27 @@ def mix(docs: DataFrame, power: float = 0.5, min_share: float = 0.02, seed: int
     measured(narrow, find_topics(narrow)).write.parquet(folder)
     found = spark.read.parquet(folder)
 
-    named = found.select("*", *(F.coalesce(d, F.lit("(none)")).alias(f"_{d}") for d in DIMENSIONS))
-    total = named.agg(F.sum("n_tokens")).first()[0] or 0
-    for d in DIMENSIONS:
-        large = named.groupBy(f"_{d}").agg(F.sum("n_tokens").alias("n")).where(F.col("n") >= max(1, min_share * total))
-        values = {r[0]: r.n for r in large.collect()}
-        # A few odd rows raked alone would be the value that gains most, and shrink the whole sample.
-        few = bool(values) and total - sum(values.values()) < min_share * total
-        rest = min(values, key=lambda v: (values[v], v)) if few else OTHERS
-        named = named.withColumn(f"_{d}", F.when(F.col(f"_{d}").isin(list(values)), F.col(f"_{d}")).otherwise(rest))
-    keys = [f"_{d}" for d in DIMENSIONS]
-    cells = named.where("n_tokens > 0").groupBy(*keys).agg(F.sum("n_tokens").alias("n")).orderBy(*keys).collect()
-
+    cells = found.where("n_tokens > 0").groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("n")).collect()
+    cells.sort(key=lambda c: [(c[d] is not None, c[d] or "") for d in DIMENSIONS])
     weights = np.zeros(0)
     if cells:
         tokens = np.array([c.n for c in cells], float)
-        codes = [np.unique([c[k] for c in cells], return_inverse=True)[1] for k in keys]
+        places = [{v: k for k, v in enumerate(dict.fromkeys(c[d] for c in cells))} for d in DIMENSIONS]
+        codes = [np.array([place[c[d]] for c in cells]) for d, place in zip(DIMENSIONS, places)]
         held = [np.bincount(code, tokens) for code in codes]
-        shares = [h**power / (h**power).sum() for h in held]
-        size = min((h / share).min() for h, share in zip(held, shares))
-        weights = rake(tokens, codes, [size * share for share in shares], most=1)
-    chosen = spark.createDataFrame(
-        [(*(c[k] for k in keys), float(w)) for c, w in zip(cells, weights)], ", ".join(f"{k} string" for k in keys) + ", weight double"
-    )
-    # As many rows as there are combinations of the values above: small, whatever the corpus.
-    rated = named.join(F.broadcast(chosen), keys, "left")
+        size = min(largest_size(h, power, whole) for h in held)
+        for _ in range(40):
+            targets = [targets_of(h, power, size) for h in held]
+            weights = rake(tokens, codes, targets, most=1)
+            gap = missed(tokens, weights, codes, targets)
+            if gap < 0.01:
+                break
+            size *= 0.95
+        else:
+            warnings.warn(f"the mixture misses its targets by {gap:.1%} of the tokens", stacklevel=2)
+    rows = [(*(c[d] for d in DIMENSIONS), float(w)) for c, w in zip(cells, weights)]
+    rates = spark.createDataFrame(rows, ", ".join(f"_{d} string" for d in DIMENSIONS) + ", weight double")
+    rated = found.join(rates, reduce(and_, (F.col(d).eqNullSafe(F.col(f"_{d}")) for d in DIMENSIONS)), "left")
     probability = F.when(F.col("n_tokens") > 0, F.col("weight")).otherwise(0.0)
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 32)) / float(1 << 32)
     return rated.select("doc_id", *DIMENSIONS, "n_tokens", probability.alias("probability"), (draw < probability).alias("sampled"))

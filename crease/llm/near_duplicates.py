@@ -2,9 +2,11 @@
 
 Every document is posted under its (coordinate, value) pairs. Two documents
 whose shingle sets are similar agree in most coordinates, hence also in one
-of the few rarest that each has (its prefix). Only documents that meet there
-are compared: first by the number of coordinates they agree in, then on
-their full sets.
+of the few rarest that each has (its prefix). For documents that meet there,
+the postings of all coordinates are merged to count in how many they agree.
+Pairs that cannot reach the threshold any more are skipped. Only documents
+with a partner above it are sent on with their texts, and compared on their
+full sets.
 """
 
 from __future__ import annotations
@@ -13,10 +15,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crease.llm.batches import small_slices
 from crease.llm.blocks import in_block_pairs, smallest_linked
 from crease.llm.shingles import MinHash, shingle_set
 from crease.operators.graph import connected_components
@@ -27,7 +31,7 @@ from crease.sources.workspace import new_folder
 COORDINATES = 64
 #: A pair of similarity 0.8 agrees in 51 of 64 coordinates on average, and in fewer than this about once in 100,000 times.
 MATCHES = 36
-BLOCK_SHINGLES = 300_000
+BLOCK_SIGNATURES, BLOCK_SHINGLES = 1500, 300_000
 
 
 def signatures(docs: DataFrame, words: int) -> DataFrame:
@@ -35,7 +39,7 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         minhash = MinHash(COORDINATES)
-        for batch in batches:
+        for batch in small_slices(batches):
             sizes, digests, rows = [], [], []
             for text in batch.column("text"):
                 found = shingle_set(text.as_py(), words)
@@ -74,6 +78,30 @@ def meeting_groups(signed: DataFrame) -> DataFrame:
     return prefix.join(hubs, "token").select("id", "hub").distinct()
 
 
+def colliding_pairs(signs: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Those of the pairs of rows ``a`` and ``b`` that agree in enough coordinates."""
+    count = np.zeros(len(a), np.int8)
+    for at in range(0, COORDINATES, 8):
+        count += (signs[a, at : at + 8] == signs[b, at : at + 8]).sum(axis=1, dtype=np.int8)
+        within_reach = count >= MATCHES - (COORDINATES - at - 8)
+        a, b, count = a[within_reach], b[within_reach], count[within_reach]
+    return a, b
+
+
+def _with_partner(table: pa.Table) -> pa.Table:
+    """The documents of two blocks that collide often enough with another one there."""
+    signs = pc.list_flatten(table.column("signature")).to_numpy().reshape(-1, COORDINATES)
+    block = table.column("block").to_numpy()
+    low, high = (np.flatnonzero(block == table.column(c)[0].as_py()) for c in ("low", "high"))
+    within = block[low[0]] == block[high[0]] if len(low) and len(high) else False
+    found = np.zeros(len(block), bool)
+    for k, row in enumerate(low.tolist()):
+        others = high[k + 1 :] if within else high
+        for rows in colliding_pairs(signs, np.full(len(others), row), others):
+            found[rows] = True
+    return table.filter(pa.array(found)).select(["id", "hub"])
+
+
 def _compare(words: int, percent: int):
     """Links among the documents of two blocks, as (id, smallest id that it is linked with there)."""
 
@@ -132,6 +160,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     whole numbers; rows that repeat an id and text get equal results. Other
     columns are ignored.
     """
+    if percent < 80:
+        raise ValueError("signatures find pairs of a similarity of 80 percent or more only")
     spark = docs.sparkSession
     checkpoint_root(spark)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
@@ -145,8 +175,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     firsts = signed.where("n_shingles > 0").join(
         alike, (F.hex("digest") == F.col("key")) & (F.col("id") == F.col("first")), "left_semi"
     )
-    meeting = meeting_groups(firsts).join(signed.select("id", "n_shingles"), "id").distinct().checkpoint()
-    groups = in_block_pairs(meeting, ["hub"], "id", F.col("n_shingles") + 200, BLOCK_SHINGLES)
+    meeting = meeting_groups(firsts).checkpoint()
+    matching = (
+        in_block_pairs(meeting, ["hub"], "id", F.lit(1), BLOCK_SIGNATURES)
+        .join(signed.select("id", "signature").distinct(), "id")
+        .groupBy("hub", "low", "high")
+        .applyInArrow(_with_partner, "id long, hub long")
+        .distinct()
+        .join(signed.select("id", "n_shingles").distinct(), "id")
+        .checkpoint()
+    )
+    groups = in_block_pairs(matching, ["hub"], "id", F.col("n_shingles") + 200, BLOCK_SHINGLES)
     links = (
         groups.join(signed.select("id", "signature"), "id")
         .join(texts.withColumn("text", F.col("text").cast("binary")), "id")

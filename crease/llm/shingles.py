@@ -10,17 +10,24 @@ _BYTE = _rng.integers(1, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _BLANK = np.zeros(256, bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True
 _INVERSE = np.uint64(pow(int(_MULTIPLIER), -1, 2**64))
-_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+_KEPT = 1 << 17
+
+
+def _powers(base: np.uint64, n: int) -> np.ndarray:
+    """The first ``n`` powers modulo 2**64."""
+    row = np.full(n, base, np.uint64)
+    row[0] = 1
+    return np.multiply.accumulate(row)
+
+
+_SHORT = _powers(_MULTIPLIER, _KEPT), _powers(_INVERSE, _KEPT)
 
 
 def _upto(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``n`` powers of the multiplier and of its inverse, modulo 2**64."""
-    if len(_powers[0]) < n:
-        for k, base in enumerate((_MULTIPLIER, _INVERSE)):
-            row = np.full(max(n, 1 << 17), base, np.uint64)
-            row[0] = 1
-            _powers[k] = np.multiply.accumulate(row)
-    return _powers[0][:n], _powers[1][:n]
+    """The first ``n`` powers of the multiplier and of its inverse. Those for very long texts are not kept."""
+    if n > _KEPT:
+        return _powers(_MULTIPLIER, n), _powers(_INVERSE, n)
+    return _SHORT[0][:n], _SHORT[1][:n]
 
 
 def mixed(h: np.ndarray) -> np.ndarray:

@@ -24,12 +24,14 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crease.llm.batches import small_slices
 from crease.llm.files import create, open_file
 from crease.sources.tables import read_table
 from crease.sources.workspace import new_folder
@@ -139,7 +141,7 @@ _JOINED_MARK = re.compile(r"[.,](?<=[^\w\s].|_.)(?:\s|\Z)")
 class WordCache(dict):
     """Token ids of words as bytes, each encoded once while it stays here."""
 
-    LIMIT = 1_500_000
+    LIMIT = 400_000
     #: ASCII punctuation that always begins a symbol of its own after a letter; an apostrophe may not.
     MARKS = string.punctuation.replace("'", "")
 
@@ -159,12 +161,18 @@ class WordCache(dict):
                 raw, cuts = ids.tobytes(), [0, *(4 * ends).tolist()]
                 self.update(zip(part, (raw[a:b] for a, b in zip(cuts, cuts[1:]))))
 
-    def words(self, text: str) -> list[str]:
-        """Words that give, one after another, the ids of the text. Most are in lower case and without punctuation."""
+    def words(self, text: str) -> list[str] | None:
+        """Words that give, one after another, the ids of the text. Most are in lower case and without punctuation.
+
+        None if the text has to be encoded as a whole.
+        """
         # str.split() also splits at \x1c to \x1f, which tokenizers take for symbols.
         if any(c in text for c in "\x1c\x1d\x1e\x1f"):
-            return [text]
+            return None
         lower = text.lower()
+        # Tokenizers join letters with the marks that follow, and then lower them. The other order may give other letters.
+        if not (text.isascii() or is_normalized("NFC", text) and is_normalized("NFC", lower)):
+            return None
         # A special token may only arise from the text as it is. Sigma's lower case depends on its place.
         if len(lower) == len(text) and not ("<|" in text or "\u03a3" in text or _JOINED_MARK.search(text)):
             text = lower
@@ -179,6 +187,9 @@ class WordCache(dict):
         rows, new = [], set()
         for text in texts:
             words = self.words(text)
+            if words is None:
+                rows.append(([self.whole(text)], {}))
+                continue
             ids = list(map(self.get, words))
             gaps = {k: words[k] for k, found in enumerate(ids) if found is None} if None in ids else {}
             rows.append((ids, gaps))
@@ -207,7 +218,7 @@ class WordCache(dict):
 
 @lru_cache(maxsize=1)
 def word_cache(vocabulary: str) -> WordCache:
-    """One for all tasks of a Python worker."""
+    """One for all tasks of a Python worker, since reading a vocabulary takes time."""
     from tokenizers import Tokenizer
 
     return WordCache(Tokenizer.from_str(vocabulary))
@@ -243,7 +254,7 @@ def write_token_files(
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task on each core
         cache, end = word_cache(vocabulary), array("I", [end_id]).tobytes()
         file, closed = None, []
-        for batch in (b.slice(at, 2000) for b in batches for at in range(0, b.num_rows, 2000)):
+        for batch in small_slices(batches):
             texts = batch.column(1).fill_null("").to_pylist()
             encoded = cache.encode(texts) if by_word else map(cache.whole, texts)
             for doc, ids in zip(batch.column(0).fill_null(NO_ID).to_pylist(), encoded):
@@ -254,6 +265,7 @@ def write_token_files(
                     file = None
         if file:
             closed.append(file.close())
+        cache.clear()  # the worker may go on to tasks of another kind
         yield pa.RecordBatch.from_pylist(closed, pa.schema([("file", pa.string()), ("first_doc", pa.int64()), ("n_ids", pa.int64())]))
 
     ordered = (

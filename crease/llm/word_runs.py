@@ -17,14 +17,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crease.llm.batches import small_slices
 from crease.llm.shingles import mixed
 from crease.sources.tables import read_table
 
-SLICE_BYTES = 4_000_000
 RUNS = "array<struct<start: bigint, length: bigint, period: bigint>>"
 
 
@@ -223,13 +222,9 @@ def periodic_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy()) // SLICE_BYTES
-            edges = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), batch.num_rows] if batch.num_rows else []
-            for low, high in zip(edges, edges[1:]):
-                part = batch.slice(low, high - low)
-                runs, collapsed = _runs_in([t.split() if t else [] for t in part.column(1).to_pylist()], least)
-                yield pa.RecordBatch.from_arrays([part.column(0), runs, collapsed], names=[id_col, "runs", "collapsed"])
+        for batch in small_slices(batches):
+            runs, collapsed = _runs_in([t.split() if t else [] for t in batch.column(1).to_pylist()], least)
+            yield pa.RecordBatch.from_arrays([batch.column(0), runs, collapsed], names=[id_col, "runs", "collapsed"])
 
     kept = docs.select(F.col(id_col), F.col(text_col).cast("binary").alias("text"))
     schema = kept.select(id_col, F.lit(None).cast(RUNS).alias("runs"), F.lit("").alias("collapsed")).schema

@@ -94,3 +94,8 @@ def test_quality_of_odd_rows(spark):
     assert len(got) == len(ODD) and all(0 <= s <= 1 for s in got)
     assert got[0] == got[1]
     assert score_quality(docs.limit(0), model).agg(F.count("score")).first()[0] == 0
+
+
+def test_numerals_are_no_letters(spark, documents):
+    docs = spark.createDataFrame([(1, "\u00b2 \u00bd \u2460 \u2167 12"), (2, "a")], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred == "und" for r in identify(docs, trained_on(documents)).collect()} == {1: True, 2: False}

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from crease.llm.mixing import find_topics, mix, mix_at, rake, word_profile
+from crease.llm.mixing import find_topics, largest_size, missed, mix, mix_at, rake, targets_of, word_profile
 
 SCHEMA = "doc_id long, text string, source string, lang string"
 
@@ -40,6 +40,29 @@ def test_a_rare_value_does_not_shrink_the_sample(spark):
     assert found[2000] > 0.95
 
 
+def test_every_source_has_a_target(spark):
+    # One source has half of all documents, and a hundred others have the rest.
+    rows = [(k, "some words here", f"site{k % 100}" if k % 2 else "big", None if k // 100 % 4 else "(none)") for k in range(20_000)]
+    found = mix(spark.createDataFrame(rows, SCHEMA))
+    kept = {r.source: r.n for r in found.groupBy("source").agg(F.sum("probability").alias("n")).collect()}
+    small = [n for source, n in kept.items() if source != "big"]
+    assert len(small) == 50 and np.allclose(small, np.mean(small), rtol=0.02)
+    assert kept["big"] == pytest.approx(np.mean(small) * 50**0.5, rel=0.05) and np.mean(small) > 150
+
+
+def test_targets_add_up_and_keep_to_what_there_is():
+    held = np.array([1.0, 4, 100, 10_000])
+    for size in (3, 50, 300, 10_105):
+        targets = targets_of(held, 0.5, size)
+        assert targets.sum() == pytest.approx(size) and (targets <= held + 1e-9).all()
+    assert largest_size(np.array([1.0, 4, 2500, 10_000]), 0.5, 0.02) == pytest.approx(1 + 4 + 2500 + 5000)
+
+
+def test_missed_targets_are_measured():
+    codes, targets = [np.array([0, 1]), np.array([0, 1])], [np.array([1.0, 9]), np.array([9.0, 1])]
+    assert missed(np.ones(2), rake(np.ones(2), codes, targets), codes, targets) > 0.5
+
+
 def test_topics_know_the_mean_of_every_language(spark):
     rows = [(k, f"some words {k % 7}", "a", "en") for k in range(3000)]
     rare = [(3000 + k, f"{'x ' * 9000} andere woorden {k}", "a", lang) for k, lang in enumerate(["nl", "", None, "nl"])]
@@ -55,7 +78,7 @@ def test_expected_margins_follow_their_targets(spark, data_dir, tables):
     root = os.path.join(data_dir, tables)
     found = mix_at(spark, root).cache()
     assert found.count() == spark.read.parquet(f"{root}/documents.parquet").count()
-    for d in ("lang", "topic"):
+    for d in ("source", "lang", "topic"):
         rows = found.groupBy(d).agg(F.sum("n_tokens").alias("n"), F.sum(F.col("n_tokens") * F.col("probability")).alias("e")).collect()
         total = sum(r.n for r in rows)
         rows = [r for r in rows if r.n >= 0.02 * total]

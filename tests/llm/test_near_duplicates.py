@@ -51,6 +51,7 @@ def test_near_copies_of_many_degrees(spark, monkeypatch):
     assert {r.doc_id: tuple(r)[1:] for r in near_duplicates(docs, words=2).collect()} == expected
     # The same in many small blocks.
     monkeypatch.setattr("crease.llm.near_duplicates.BLOCK_SHINGLES", 1000)
+    monkeypatch.setattr("crease.llm.near_duplicates.BLOCK_SIGNATURES", 3)
     assert {r.doc_id: tuple(r)[1:] for r in near_duplicates(docs, words=2).collect()} == expected
 
 

@@ -34,6 +34,9 @@ def test_words_give_the_ids_of_whole_texts(tokenizer):
     for _ in range(3000):
         text = "".join(rng.choice(marks) for _ in range(rng.randint(0, 30)))
         assert words.encode([text]) == [words.whole(text)], repr(text)
+    # Capitals that join with a mark only in lower case, and the other way round.
+    for text in ("H\u0331 h\u0331", "a T\u0308b", "J\u030c", "W\u030a and more", "\u2126\u0301\u0345 x", "\u212b"):
+        assert words.encode([text]) == [words.whole(text)], repr(text)
 
 
 def expected(rows, tokenizer):
