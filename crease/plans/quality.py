@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField, StructType
 
 from crease.functions.dates import parse_mdy_date
 from crease.operators.resolve import DELIVERY_KEY, distinct_copies, resolve_deliveries
+from crease.session import checkpoint_root
 from crease.sources.tables import read_table
 from crease.sources.workspace import new_folder
 
@@ -61,12 +62,13 @@ def _rules_frame(spark: SparkSession) -> DataFrame:
     )
 
 
-def _unknown_ids(balls: DataFrame, players: DataFrame, column: str) -> DataFrame:
-    """Distinct non-null ids in ``column`` absent from players, with their row counts."""
-    ids = balls.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("player_id")).agg(
-        F.count(F.lit(1)).alias("_rows")
-    )
-    return ids.join(players.select("player_id"), "player_id", "left_anti")
+def _unknown_ids(balls: DataFrame, players: DataFrame) -> DataFrame:
+    """(role, player_id, failed_rows): non-null strikers and bowlers absent from players, from one scan."""
+    ids = balls.select(
+        F.explode(F.array(*(F.struct(F.lit(r).alias("role"), F.col(r).alias("player_id")) for r in ("striker", "bowler")))).alias("x")
+    ).select("x.role", "x.player_id")
+    counted = ids.where(F.col("player_id").isNotNull()).groupBy("role", "player_id").agg(F.count(F.lit(1)).alias("failed_rows"))
+    return counted.join(players.select("player_id"), "player_id", "left_anti")
 
 
 def validate_deliveries(balls: DataFrame, players: DataFrame) -> DataFrame:
@@ -81,20 +83,10 @@ def validate_deliveries(balls: DataFrame, players: DataFrame) -> DataFrame:
     stacked = counts.select(
         F.explode(F.array(*[F.struct(F.lit(n).alias("rule"), F.col(n).alias("failed_rows")) for n, _ in local_rules])).alias("s")
     ).select("s.rule", "s.failed_rows")
-    # Strikers and bowlers in one scan: each row yields (rule, id) twice.
-    ids = balls.select(
-        F.explode(
-            F.array(
-                F.struct(F.lit("unknown_striker").alias("rule"), F.col("striker").alias("player_id")),
-                F.struct(F.lit("unknown_bowler").alias("rule"), F.col("bowler").alias("player_id")),
-            )
-        ).alias("x")
-    ).select("x.rule", "x.player_id")
-    per_id = ids.where(F.col("player_id").isNotNull()).groupBy("rule", "player_id").agg(F.count(F.lit(1)).alias("_rows"))
     unknown = (
-        per_id.join(players.select("player_id"), "player_id", "left_anti")
-        .groupBy("rule")
-        .agg(F.sum("_rows").cast("long").alias("failed_rows"))
+        _unknown_ids(balls, players)
+        .groupBy(F.concat(F.lit("unknown_"), "role").alias("rule"))
+        .agg(F.sum("failed_rows").cast("long").alias("failed_rows"))
     )
     found = stacked.unionByName(unknown)
     return (
@@ -106,46 +98,49 @@ def validate_deliveries(balls: DataFrame, players: DataFrame) -> DataFrame:
     )
 
 
+def tag_deliveries(balls: DataFrame, players: DataFrame) -> DataFrame:
+    """The input rows, unchanged, with ``failed_rules``: the names of the rules that each fails.
+
+    Unknown ids (normally a handful) are found first and saved, so that Spark
+    knows how few they are when it joins them to the rows.
+    """
+    checkpoint_root(balls.sparkSession)
+    unknown = _unknown_ids(balls, players).checkpoint()
+    tagged = balls
+    for role in ("striker", "bowler"):
+        ids = unknown.where(F.col("role") == role).select(F.col("player_id").alias(f"_unknown_{role}"))
+        tagged = tagged.join(ids, F.col(role) == F.col(f"_unknown_{role}"), "left")
+    rules = _row_rules(F.col("_unknown_striker").isNull(), F.col("_unknown_bowler").isNull())
+    failed = F.array_compact(F.array(*[F.when(c, F.lit(n)) for n, c in rules]))
+    return tagged.select(*balls.columns, failed.alias("failed_rules"))
+
+
 def quarantine_deliveries(balls: DataFrame, players: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split deliveries into (passed, quarantined).
+    """Split deliveries into (passed, quarantined), which together are exactly the input.
 
-    Passed rows are the input rows, unchanged, that fail no rule. Quarantined
-    rows carry every input column plus ``failed_rules``, the names of the
-    rules they fail. Together they are exactly the input. Only unknown ids
-    (normally a handful) are joined back to the rows, so the join side is
-    small and the large side keeps its partitioning.
+    Passed rows fail no rule. Quarantined rows have ``failed_rules`` too.
     """
-    unknown_s = _unknown_ids(balls, players, "striker").select(F.col("player_id").alias("_us"), F.lit(True).alias("_u1"))
-    unknown_b = _unknown_ids(balls, players, "bowler").select(F.col("player_id").alias("_ub"), F.lit(True).alias("_u2"))
-    tagged = balls.join(unknown_s, F.col("striker") == F.col("_us"), "left").join(
-        unknown_b, F.col("bowler") == F.col("_ub"), "left"
-    )
-    rules = _row_rules(F.col("_u1").isNull(), F.col("_u2").isNull())
-    failed = F.filter(
-        F.array(*[F.when(c, F.lit(n)) for n, c in rules]), lambda x: x.isNotNull()
-    )
-    flagged = tagged.select(*balls.columns, failed.alias("failed_rules"))
-    passed = flagged.where(F.size("failed_rules") == 0).select(*balls.columns)
-    quarantined = flagged.where(F.size("failed_rules") > 0)
-    return passed, quarantined
+    flagged = tag_deliveries(balls, players)
+    return flagged.where(F.size("failed_rules") == 0).select(*balls.columns), flagged.where(F.size("failed_rules") > 0)
 
 
-def write_quarantine(balls: DataFrame, players: DataFrame, passed_path: str, quarantine_path: str) -> DataFrame:
-    """Write passing deliveries and quarantined ones (with rule names) as Parquet.
+def write_quarantine(balls: DataFrame, players: DataFrame, path: str) -> DataFrame:
+    """Write passing deliveries and quarantined ones (with rule names) as two partitions of one Parquet table.
 
-    Both are partitioned by season; the rule counts are then read from the
+    Rows are read and tagged once. The rule counts then come from the
     quarantine, so they describe exactly what was written. Returns (rule,
-    failed_rows) for all rules.
+    failed_rows) for all rules. See ``read_checked``.
     """
-    passed, quarantined = quarantine_deliveries(balls, players)
-    passed.write.mode("overwrite").partitionBy("season").parquet(passed_path)
-    quarantined.write.mode("overwrite").partitionBy("season").parquet(quarantine_path)
-    spark = balls.sparkSession
-    # With the schema given, since clean input leaves nothing to infer it from.
-    written = spark.read.schema(quarantined.schema).parquet(quarantine_path).select(F.explode("failed_rules").alias("rule"))
-    counts = written.groupBy("rule").agg(F.count(F.lit(1)).alias("failed_rows"))
+    flagged = tag_deliveries(balls, players)
+    flagged.withColumn("passed", F.size("failed_rules") == 0).write.mode("overwrite").partitionBy("passed").parquet(path)
+    counts = (
+        read_checked(balls, path, passed=False)
+        .select(F.explode("failed_rules").alias("rule"))
+        .groupBy("rule")
+        .agg(F.count(F.lit(1)).alias("failed_rows"))
+    )
     return (
-        _rules_frame(spark)
+        _rules_frame(balls.sparkSession)
         .join(counts, "rule", "left")
         .select("rule", F.coalesce("failed_rows", F.lit(0)).cast("long").alias("failed_rows"), "_pos")
         .orderBy("_pos")
@@ -153,6 +148,14 @@ def write_quarantine(balls: DataFrame, players: DataFrame, passed_path: str, qua
     )
 
 
+def read_checked(balls: DataFrame, path: str, passed: bool) -> DataFrame:
+    """The written deliveries that passed, with the columns of ``balls``, or those in quarantine, with ``failed_rules`` too."""
+    # With the schema given, since an empty table leaves nothing to infer it from.
+    schema = StructType([*balls.schema.fields, StructField("failed_rules", ArrayType(StringType())), StructField("passed", BooleanType())])
+    rows = balls.sparkSession.read.schema(schema).parquet(path).where(F.col("passed") == passed)
+    return rows.select(*balls.columns, *([] if passed else ["failed_rules"]))
+
+
 def dedupe_matches(matches: DataFrame) -> DataFrame:
     """One row per match: re-sent rows are exact copies."""
     return distinct_copies(matches)
@@ -315,7 +318,7 @@ def resolve_deliveries_at(spark: SparkSession, root: str) -> DataFrame:
 def validate_deliveries_at(spark: SparkSession, root: str) -> DataFrame:
     """Write passing and quarantined deliveries into the shared folder; return the failed rows of each rule."""
     balls, players = read_table(spark, root, "ball_by_ball"), read_table(spark, root, "players")
-    return write_quarantine(balls, players, new_folder(spark, "passed"), new_folder(spark, "quarantined"))
+    return write_quarantine(balls, players, new_folder(spark, "checked"))
 
 
 def dedupe_matches_at(spark: SparkSession, root: str) -> DataFrame:

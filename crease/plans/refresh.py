@@ -18,8 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.plans import batting, bowling, results
+from crease.schemas import TABLE_NAMES
 from crease.session import checkpoint_root
-from crease.sources.staging import read_source, stage_dataset
+from crease.sources.staging import read_source, read_staged, stage_dataset
+from crease.sources.tables import read_table
 from crease.sources.typed import TYPERS
 from crease.sources.workspace import new_folder, scratch_copy
 
@@ -82,6 +84,9 @@ COLUMN_TYPES = {
     "most_winning_team": "string", "winning_chance_for_toss_win": "double",
     "team_id": "bigint", "team_name": "string", "home_win": "double", "away_win": "double",
 }
+#: Answers that are computed from deliveries.
+FROM_DELIVERIES = {"season_batting", "season_run_growth", "season_wickets", "season_economy", "strike_rate_leaders", "economy_ranking"}
+TOTALS = "role string, season int, player_id bigint, runs bigint, wickets bigint, runs_given bigint, balls bigint"
 PER_SEASON = tuple(n for n, p in PUBLISHED.items() if p.per_season)
 # Published tables written at the same time.
 PUBLISH_THREADS = 4
@@ -93,8 +98,8 @@ def read_inputs(spark: SparkSession, src_root: str, source_format: str = "parque
     return {n: TYPERS[n](read_source(spark, src_root, n, source_format)) for n in names}
 
 
-def player_season_totals(balls: DataFrame) -> DataFrame:
-    """Batting and bowling totals per (role, season, player) from one scan.
+def player_season_totals(balls: DataFrame, *keys: str) -> DataFrame:
+    """Batting and bowling totals per (role, season, player) and further ``keys`` from one scan.
 
     Each delivery becomes a batting row for its striker and a bowling row
     for its bowler; one partial-then-final aggregate computes both sets of
@@ -102,6 +107,7 @@ def player_season_totals(balls: DataFrame) -> DataFrame:
     """
     both = balls.select(
         "season",
+        *keys,
         F.explode(
             F.array(
                 F.struct(
@@ -118,7 +124,7 @@ def player_season_totals(balls: DataFrame) -> DataFrame:
         ).alias("r"),
         (F.col("ball_id") < 7).alias("valid"),
     )
-    return both.groupBy("r.role", "season", "r.player_id").agg(
+    return both.groupBy("r.role", "season", "r.player_id", *keys).agg(
         F.sum("r.runs").alias("runs"),
         F.sum("r.wicket").alias("wickets"),
         F.sum("r.given").alias("runs_given"),
@@ -126,24 +132,34 @@ def player_season_totals(balls: DataFrame) -> DataFrame:
     )
 
 
-def compute_answers(inputs: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The ten published answers as lazy DataFrames over shared, checkpointed totals."""
+def compute_answers(
+    inputs: dict[str, DataFrame], names: tuple[str, ...] = tuple(PUBLISHED), totals: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """Published answers by name as lazy DataFrames; nothing is computed for answers that are not asked for.
+
+    ``totals`` are those of ``player_season_totals``, by default over the
+    input's deliveries; they are checkpointed, since several answers share them.
+    """
     players = inputs["players"]
-    totals = player_season_totals(inputs["ball_by_ball"]).checkpoint(eager=True)
+    if totals is None and set(names) & FROM_DELIVERIES:
+        totals = player_season_totals(inputs["ball_by_ball"]).checkpoint(eager=True)
+    if totals is None:
+        totals = inputs["players"].sparkSession.createDataFrame([], TOTALS)
     bat = totals.where(F.col("role") == "bat").select("season", "player_id", "runs", "balls")
     bowl = totals.where(F.col("role") == "bowl").select("season", "player_id", "wickets", "runs_given", "balls")
-    return {
-        "most_winning_team": results.most_winning_team(inputs["matches"]),
-        "season_batting": batting.season_batting(None, players, totals=bat),
-        "season_run_growth": batting.season_run_growth(None, players, totals=bat),
-        "season_wickets": bowling.season_wickets(None, players, totals=bowl),
-        "season_economy": bowling.season_economy(None, players, totals=bowl),
-        "player_teams": results.player_teams(inputs["player_match"]),
-        "strike_rate_leaders": batting.strike_rate_leaders(None, players, totals=bat),
-        "economy_ranking": bowling.economy_ranking(None, players, totals=bowl),
-        "toss_win_chance": results.toss_win_chance(inputs["matches"]),
-        "home_away_win_share": results.home_away_win_share(inputs["matches"], inputs["teams"]),
+    ways = {
+        "most_winning_team": lambda: results.most_winning_team(inputs["matches"]),
+        "season_batting": lambda: batting.season_batting(None, players, totals=bat),
+        "season_run_growth": lambda: batting.season_run_growth(None, players, totals=bat),
+        "season_wickets": lambda: bowling.season_wickets(None, players, totals=bowl),
+        "season_economy": lambda: bowling.season_economy(None, players, totals=bowl),
+        "player_teams": lambda: results.player_teams(inputs["player_match"]),
+        "strike_rate_leaders": lambda: batting.strike_rate_leaders(None, players, totals=bat),
+        "economy_ranking": lambda: bowling.economy_ranking(None, players, totals=bowl),
+        "toss_win_chance": lambda: results.toss_win_chance(inputs["matches"]),
+        "home_away_win_share": lambda: results.home_away_win_share(inputs["matches"], inputs["teams"]),
     }
+    return {name: ways[name]() for name in names}
 
 
 def publish_table(df: DataFrame, target: str, name: str) -> int:
@@ -205,7 +221,7 @@ def write_by_season(spark: SparkSession, src_root: str, target: str) -> DataFram
     Returns one row per (table_name, season) written, with its row count.
     """
     checkpoint_root(spark)
-    answers = compute_answers(read_inputs(spark, src_root))
+    answers = compute_answers(read_inputs(spark, src_root), PER_SEASON)
     out = None
     for name in PER_SEASON:
         publish_table(answers[name], target, name)
@@ -244,17 +260,20 @@ def publish_results_jdbc(
     properties: dict[str, str],
     max_connections: int = 4,
     source_format: str = "parquet",
+    names: tuple[str, ...] = tuple(PUBLISHED),
 ) -> DataFrame:
-    """Replace the ten answers in a relational database, one table each.
-
-    With ``source_format="csv"`` this is the daily job from raw files to the
-    database in one call.
+    """Replace published answers (by default all ten) in a relational database, one table each.
 
     Arrays are written as JSON text. Writers use at most ``max_connections``
     connections at once. Returns (table_name, row_count) as read back.
     """
     checkpoint_root(spark)
-    answers = compute_answers(read_inputs(spark, src_root, source_format))
+    answers = compute_answers(read_inputs(spark, src_root, source_format), names)
+    return spark.createDataFrame(_write_jdbc(answers, url, properties, max_connections), "table_name string, row_count bigint")
+
+
+def _write_jdbc(answers: dict[str, DataFrame], url: str, properties: dict[str, str], max_connections: int) -> list[tuple[str, int]]:
+    """Overwrite a database table with each answer; the tables' names and their rows as read back."""
     counts = []
     for name, df in answers.items():
         spec = PUBLISHED[name]
@@ -264,8 +283,52 @@ def publish_results_jdbc(
             .write.option("numPartitions", str(max_connections))
             .jdbc(url, name, mode="overwrite", properties=properties)
         )
-        counts.append((name, spark.read.jdbc(url, name, properties=properties).count()))
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+        counts.append((name, df.sparkSession.read.jdbc(url, name, properties=properties).count()))
+    return counts
+
+
+def refresh_database(
+    spark: SparkSession, csv_root: str, landing: str, url: str, properties: dict[str, str], max_connections: int = 4
+) -> DataFrame:
+    """The daily job from raw CSV files to the database.
+
+    The five files in ``csv_root`` replace the landing store as a whole. The
+    ten answers are then computed from the landing store alone, and each
+    replaces one database table. Returns (stage, table_name, row_count): what
+    was landed and what was published. A second run on the same files gives the
+    same tables.
+    """
+    checkpoint_root(spark)
+    landed = [("landed", *r) for r in stage_dataset(spark, csv_root, landing, "csv").collect()]
+    answers = compute_answers({name: read_staged(spark, landing, name) for name in TABLE_NAMES})
+    published = [("published", *r) for r in _write_jdbc(answers, url, properties, max_connections)]
+    return spark.createDataFrame(landed + published, "stage string, table_name string, row_count bigint")
+
+
+def changed_answers(balls: DataFrame, players: DataFrame, cutoff: str = "2023-05-01 00:00:00") -> DataFrame:
+    """What deliveries that arrived from ``cutoff`` on changed in the per-season answers.
+
+    Returns for each answer and season the number of rows ``added``, ``changed``
+    (in any value) and ``unchanged`` since then. Both states come from one scan:
+    deliveries are totalled apart by whether they had arrived.
+    """
+    checkpoint_root(balls.sparkSession)
+    known = F.coalesce(F.col("ingested_at") < F.lit(cutoff).cast("timestamp_ntz"), F.lit(False))
+    totals = player_season_totals(balls.withColumn("known", known), "known").checkpoint()
+    sums = [F.sum(c).alias(c) for c in ("runs", "wickets", "runs_given", "balls")]
+    after = totals.groupBy("role", "season", "player_id").agg(*sums)
+    states = [compute_answers({"players": players}, PER_SEASON, t) for t in (totals.where("known").drop("known"), after)]
+    parts = []
+    for name in PER_SEASON:
+        keys = ("season", "player_id")
+        old, new = (state[name].select(*keys, F.struct(*(c for c in PUBLISHED[name].columns if c not in keys)).alias(v)) for state, v in zip(states, ("old", "new")))
+        both = new.join(old, list(keys), "left")
+        parts.append(both.groupBy(F.lit(name).alias("table_name"), "season").agg(
+            F.count_if(F.col("old").isNull()).alias("added"),
+            F.count_if(F.col("old").isNotNull() & ~F.col("old").eqNullSafe(F.col("new"))).alias("changed"),
+            F.count_if(F.col("old").eqNullSafe(F.col("new"))).alias("unchanged"),
+        ))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def read_jdbc_table(spark: SparkSession, url: str, name: str, properties: dict[str, str]) -> DataFrame:
@@ -319,13 +382,13 @@ def write_by_season_at(spark: SparkSession, root: str) -> DataFrame:
 
 def read_result_table_at(spark: SparkSession, root: str) -> DataFrame:
     target = new_folder(spark, "published")
-    full_refresh(spark, root, target)
+    publish_table(compute_answers(read_inputs(spark, root), ("economy_ranking",))["economy_ranking"], target, "economy_ranking")
     return read_result_table(spark, target, "economy_ranking")
 
 
 def read_season_report_at(spark: SparkSession, root: str) -> DataFrame:
     target = new_folder(spark, "published")
-    answers = compute_answers(read_inputs(spark, root))
+    answers = compute_answers(read_inputs(spark, root), ("season_batting",))
     publish_table(answers["season_batting"], target, "season_batting")
     return read_season_report(spark, target, "season_batting", 2017)
 
@@ -340,9 +403,13 @@ def season_page_from_database_at(spark: SparkSession, root: str, season: int = 2
     """Publish the answers to an in-process database and read one season of the per-season ones back."""
     url = f"jdbc:derby:memory:crease_{uuid.uuid4().hex};create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    publish_results_jdbc(spark, root, url, props)
+    publish_results_jdbc(spark, root, url, props, names=PER_SEASON)
     return read_season_from_jdbc(spark, url, season, props)
 
 
+def changed_answers_at(spark: SparkSession, root: str) -> DataFrame:
+    return changed_answers(*(read_table(spark, root, name) for name in ("ball_by_ball", "players")))
+
+
 def stage_dataset_at(spark: SparkSession, root: str) -> DataFrame:
     return stage_dataset(spark, root, new_folder(spark, "landing"))

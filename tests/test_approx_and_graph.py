@@ -237,12 +237,19 @@ def quality_counts(spark, root):
 def test_written_quarantine_matches_rule_counts(spark, root):
     import tempfile
 
-    from crease.plans.quality import validate_deliveries, write_quarantine
+    from crease.plans.quality import read_checked, validate_deliveries, write_quarantine
 
     balls = read_table(spark, root, "ball_by_ball")
     players = read_table(spark, root, "players")
     folder = tempfile.mkdtemp(prefix="crease-quarantine-")
-    counts = write_quarantine(balls, players, f"{folder}/passed", f"{folder}/quarantined")
+    counts = write_quarantine(balls, players, folder)
     assert [tuple(r) for r in counts.collect()] == [tuple(r) for r in validate_deliveries(balls, players).collect()]
-    total = spark.read.parquet(f"{folder}/passed").count() + spark.read.parquet(f"{folder}/quarantined").count()
-    assert total == balls.count()
+    back = read_checked(balls, folder, passed=True).unionByName(read_checked(balls, folder, passed=False).drop("failed_rules"))
+    assert back.exceptAll(balls).count() == 0 and balls.exceptAll(back).count() == 0
+
+
+def test_deliveries_are_read_once_besides_the_search_for_unknown_ids(spark, root):
+    from crease.plans.quality import tag_deliveries
+
+    tagged = tag_deliveries(read_table(spark, root, "ball_by_ball"), read_table(spark, root, "players"))
+    assert tagged._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1

@@ -88,7 +88,7 @@ def test_a_store_may_begin_empty(spark, tmp_path):
 def test_clean_deliveries_leave_an_empty_quarantine(spark, small, tmp_path):
     balls, players = read_table(spark, small, "ball_by_ball"), read_table(spark, small, "players")
     clean, _ = quality.quarantine_deliveries(balls, players)
-    counts = quality.write_quarantine(clean, players, f"{tmp_path}/passed", f"{tmp_path}/quarantined")
+    counts = quality.write_quarantine(clean, players, f"{tmp_path}/checked")
     assert {r.failed_rows for r in counts.collect()} == {0}
 
 

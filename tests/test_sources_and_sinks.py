@@ -1,5 +1,6 @@
 """Round trips through CSV, the landing store, published tables, JDBC and stores."""
 
+import glob
 import os
 import tempfile
 import uuid
@@ -53,13 +54,79 @@ def test_stage_dataset_counts_and_partitions(spark, small):
     for name in TABLE_NAMES:
         assert counts[name] == read_table(spark, small, name).count()
         _same(read_staged(spark, dst, name), read_typed(spark, small, name))
-    assert any(p.startswith("season=") for p in os.listdir(os.path.join(dst, "ball_by_ball")))
+    assert glob.glob(f"{dst}/data-*/ball_by_ball/season=2017")
     # A second run replaces, never appends.
     again = {r["table_name"]: r["row_count"] for r in stage_dataset(spark, small, dst).collect()}
     assert again == counts
     assert read_staged(spark, dst, "ball_by_ball").count() == counts["ball_by_ball"]
 
 
+def test_a_failed_load_leaves_the_former_store_in_use(spark, small):
+    dst, src = _scratch(), _scratch()
+    with pytest.raises(FileNotFoundError):
+        read_staged(spark, dst, "teams")
+    stage_dataset(spark, small, dst)
+    for name in ("players", "teams"):
+        read_table(spark, small, name).limit(3).write.parquet(f"{src}/{name}.parquet")
+    with pytest.raises(Exception, match="matches"):
+        stage_dataset(spark, src, dst)
+    _same(read_staged(spark, dst, "players"), read_typed(spark, small, "players"))
+    for name in ("matches", "player_match", "ball_by_ball"):
+        read_table(spark, small, name).limit(0).write.parquet(f"{src}/{name}.parquet")
+    stage_dataset(spark, src, dst)
+    assert [read_staged(spark, dst, name).count() for name in TABLE_NAMES] == [3, 3, 0, 0, 0]
+
+
+def test_csv_keeps_texts_exactly(spark):
+    names = ["", None, " spaces ", 'a "quoted" one', "back\\slash", "two\nlines", "two\r\nlines", "comma, too", '"', "'"]
+    raw = spark.createDataFrame([(k, name) for k, name in enumerate(names)], "team_id long, team_name string")
+    path = _scratch() + "/teams.csv"
+    write_raw_csv(raw, path)
+    assert {r.team_id: r.team_name for r in read_csv(spark, path, "teams").collect()} == dict(enumerate(names))
+
+
+def test_daily_job_from_files_to_database(spark, small):
+    src, landing = _scratch(), _scratch()
+    tables = {name: read_table(spark, small, name) for name in TABLE_NAMES}
+    for name, df in tables.items():
+        write_raw_csv(df, f"{src}/{name}.csv")
+    url = f"jdbc:derby:memory:crease_test_{uuid.uuid4().hex};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    first = refresh.refresh_database(spark, src, landing, url, props).collect()
+    assert {r.table_name: r.row_count for r in first if r.stage == "landed"} == {n: df.count() for n, df in tables.items()}
+    answers = refresh.compute_answers(refresh.read_inputs(spark, small))
+    columns = {n: refresh.PUBLISHED[n].columns for n in answers}
+    for name in answers:
+        _same(refresh.read_jdbc_table(spark, url, name, props), answers[name].select(*columns[name]))
+    assert refresh.refresh_database(spark, src, landing, url, props).collect() == first
+    # What is gone from the files is gone from every table.
+    write_raw_csv(tables["ball_by_ball"].where("season < 2020"), f"{src}/ball_by_ball.csv")
+    refresh.refresh_database(spark, src, landing, url, props)
+    assert refresh.read_jdbc_table(spark, url, "season_batting", props).where("season >= 2020").count() == 0
+
+
+def test_changes_since_an_arrival_time(spark):
+    # Deliveries made up by hand: season, striker, bowler, runs, arrival.
+    rows = [
+        (2020, 1, 9, 4, "2020-04-01"), (2020, 2, 9, 1, "2020-04-01"), (2021, 1, 9, 6, "2021-04-01"),
+        (2020, 1, 9, 2, "2023-06-01"), (2021, 2, 9, 0, "2023-06-01"), (2021, 7, 8, 1, "2023-06-01"),
+    ]
+    balls = spark.createDataFrame(rows, "season int, striker long, bowler long, runs_scored int, at string").selectExpr(
+        "*", "1 as ball_id", "0 as bowler_extras", "0 as bowler_wicket", "cast(at as timestamp_ntz) as ingested_at"
+    )
+    players = spark.createDataFrame([(1, "a"), (2, "b"), (9, "c")], "player_id long, player_name string")
+    found = {(r.table_name, r.season): tuple(r)[2:] for r in refresh.changed_answers(balls, players).collect()}
+    assert found == {
+        ("season_batting", 2020): (0, 1, 1), ("season_batting", 2021): (1, 0, 1),
+        ("season_run_growth", 2020): (1, 1, 0),
+        ("season_wickets", 2020): (0, 0, 1), ("season_wickets", 2021): (0, 0, 1),
+        ("season_economy", 2020): (0, 1, 0), ("season_economy", 2021): (0, 1, 0),
+    }
+    for cutoff, column in (("2030-01-01", "unchanged"), ("2000-01-01", "added")):
+        found = refresh.changed_answers(balls, players, cutoff)
+        assert found.where(f"{column} <> added + changed + unchanged").count() == 0 < found.count()
+
+
 def test_full_refresh_counts_rerun_and_removed_season(spark, small):
     target = _scratch()
     first = {r["table_name"]: r["row_count"] for r in refresh.full_refresh(spark, small, target).collect()}
