@@ -178,11 +178,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     meeting = meeting_groups(firsts).checkpoint()
     matching = (
         in_block_pairs(meeting, ["hub"], "id", F.lit(1), BLOCK_SIGNATURES)
-        .join(signed.select("id", "signature").distinct(), "id")
+        .join(signed.select("id", "signature"), "id")
         .groupBy("hub", "low", "high")
         .applyInArrow(_with_partner, "id long, hub long")
+        .join(signed.select("id", "n_shingles"), "id")
         .distinct()
-        .join(signed.select("id", "n_shingles").distinct(), "id")
         .checkpoint()
     )
     groups = in_block_pairs(matching, ["hub"], "id", F.col("n_shingles") + 200, BLOCK_SHINGLES)

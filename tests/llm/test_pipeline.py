@@ -18,6 +18,14 @@ def test_stages_take_effect_and_keep_the_columns(spark, medium, tmp_path):
     assert docs.columns == ["doc_id", "start", "n_tokens", "ids_crc32"]
 
 
+def test_further_columns_stay_as_they_are(spark, medium):
+    docs = spark.read.parquet(f"{medium}/documents.parquet").selectExpr("*", "doc_id * 2 as score", "'given' as lang_pred", "1 as kept", "2 as n_words")
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        found = stage(spark, docs, medium)
+        assert found.columns == docs.columns, name
+        assert found.where("score <> doc_id * 2 OR lang_pred <> 'given' OR kept <> 1 OR n_words <> 2").count() == 0 < found.count()
+
+
 def test_runs_on_empty_and_odd_tables(spark, data_dir, tmp_path):
     assert corpus_pipeline.run(spark, f"{data_dir}/odd").count() > 0
     documents = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").limit(0)
