@@ -14,7 +14,6 @@ from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, Stru
 
 from crease.functions.dates import parse_mdy_date
 from crease.operators.resolve import DELIVERY_KEY, distinct_copies, resolve_deliveries
-from crease.session import checkpoint_root
 from crease.sources.tables import read_table
 from crease.sources.workspace import new_folder
 
@@ -104,8 +103,9 @@ def tag_deliveries(balls: DataFrame, players: DataFrame) -> DataFrame:
     Unknown ids (normally a handful) are found first and saved, so that Spark
     knows how few they are when it joins them to the rows.
     """
-    checkpoint_root(balls.sparkSession)
-    unknown = _unknown_ids(balls, players).checkpoint()
+    folder = new_folder(balls.sparkSession, "unknown-ids")
+    _unknown_ids(balls, players).write.parquet(folder)
+    unknown = balls.sparkSession.read.schema("role string, player_id long, failed_rows long").parquet(folder)
     tagged = balls
     for role in ("striker", "bowler"):
         ids = unknown.where(F.col("role") == role).select(F.col("player_id").alias(f"_unknown_{role}"))

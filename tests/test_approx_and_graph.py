@@ -252,4 +252,6 @@ def test_deliveries_are_read_once_besides_the_search_for_unknown_ids(spark, root
     from crease.plans.quality import tag_deliveries
 
     tagged = tag_deliveries(read_table(spark, root, "ball_by_ball"), read_table(spark, root, "players"))
-    assert tagged._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
+    plan = tagged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet [match_id") == 1
+    assert "SortMergeJoin" not in plan
