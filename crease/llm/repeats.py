@@ -24,9 +24,10 @@ from crease.llm.shingles import mixed
 from crease.sources.tables import read_table
 
 PIECE = 16
-PART_BYTES, SHARD_BYTES = 8_000_000, 1_000_000
+PART_BYTES, SHARD_BYTES = 8_000_000, 4_000_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _HALF = np.uint64(32)
+_PLACE = 0xFFFFFFFF
 
 
 def snippets(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -50,49 +51,88 @@ def snippets(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return mixed(low[first]), content, first, last
 
 
+def _sorted_by(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys under 2**31 in ascending order, and the place that each had."""
+    packed = (keys << 32) | np.arange(len(keys))
+    packed.sort()  # far cheaper than an argsort
+    return packed >> 32, packed & _PLACE
+
+
 class SuffixOrder:
-    """The positions of a circular text in the order of their next symbols, and the symbol before each.
+    """The positions of a circular text in the order of their next symbols.
 
-    A symbol stands for ``width`` bytes, so the next one of a position is ``width`` further on.
+    A symbol stands for ``width`` bytes, so the next one of a position is
+    ``width`` further on. ``links`` has the symbol before each place of the
+    order together with that place, sorted: the order of the texts that begin
+    one symbol earlier.
     """
 
-    def __init__(self, positions: np.ndarray, before: np.ndarray):
-        self.positions, self.before = positions, before
+    def __init__(self, positions: np.ndarray, links: np.ndarray):
+        self.positions, self.links = positions, links
 
     @classmethod
     def of(cls, symbols: np.ndarray, width: int, depth: int, offset: int) -> SuffixOrder:
-        rank, reach = symbols, width
-        while True:
-            key = rank * (int(rank.max()) + 1) + np.roll(rank, -reach)
-            order = np.argsort(key)
-            ranked = np.cumsum(np.diff(key[order], prepend=key[order[0]]) != 0)
-            reach *= 2
-            if reach >= depth or ranked[-1] == len(rank) - 1:
-                return cls(order + offset, symbols[order - width])
+        found, order = _sorted_by(symbols)
+        ranked = np.cumsum(np.diff(found, prepend=found[0]) != 0)
+        reach = width
+        while reach < depth and ranked[-1] < len(order) - 1:
             rank = np.empty_like(ranked)
             rank[order] = ranked
+            earlier = (order - reach) % len(order)  # in the order of what follows after ``reach`` bytes
+            found, place = _sorted_by(rank[earlier])
+            order, rest = earlier[place], ranked[place]
+            ranked = np.cumsum((np.diff(found, prepend=found[0]) != 0) | (np.diff(rest, prepend=rest[0]) != 0))
+            reach *= 2
+        symbol, place = _sorted_by(symbols[order - width])
+        return cls(order + offset, (symbol << 32) | place)
 
     def merge(self, other: SuffixOrder, passes: int) -> tuple[SuffixOrder, np.ndarray]:
         """Both orders as one, and where an interval of suffixes that agree in ``passes`` symbols begins.
 
         Sorting the interleave by the symbols before, again and again, sorts
-        it by one symbol more each time. No suffix is compared with another.
+        it by one symbol more each time. Each side is in that order already,
+        so a pass only merges two sorted runs. No suffix is compared with another.
         """
-        of_other = np.repeat([False, True], [len(self.before), len(other.before)])
+        n = len(self.links)
+        of_other = np.repeat([False, True], [n, len(other.links)])
         begins = np.zeros(len(of_other), bool)
         begins[0] = True
-        before = np.empty(len(of_other), np.int64)
+        key = np.empty(len(of_other), np.int64)
+        sides = ((self, key[:n], 0), (other, key[n:], 1))
         for _ in range(passes):
-            before[~of_other], before[of_other] = self.before, other.before
-            key = (before << 32) | (np.cumsum(begins) << 1) | of_other
-            key.sort()
+            interval = np.cumsum(begins, dtype=np.uint32) << np.uint32(1)
+            for order, run, side in sides:
+                order.link_to(interval[of_other == side] | np.uint32(side), run)
+            key.sort(kind="stable")  # linear for two sorted runs
             of_other = (key & 1).astype(bool)
             key >>= 1
             begins[1:] = key[1:] != key[:-1]
         positions = np.empty(len(of_other), np.int64)
-        positions[~of_other], positions[of_other] = self.positions, other.positions
-        before[~of_other], before[of_other] = self.before, other.before
-        return SuffixOrder(positions, before), begins
+        for order, run, side in sides:
+            positions[of_other == side] = order.positions
+            order.link_to(np.flatnonzero(of_other == side), run)
+        key.sort(kind="stable")
+        return SuffixOrder(positions, key), begins
+
+    def link_to(self, places: np.ndarray, out: np.ndarray) -> None:
+        """Write ``links`` into ``out`` with other numbers, in the same order, for the places."""
+        np.bitwise_and(self.links, _PLACE, out=out)
+        found = places[out]
+        np.bitwise_and(self.links, ~_PLACE, out=out)
+        out |= found
+
+
+def _symbols(texts: list[bytes], width: int) -> np.ndarray:
+    """A number for the ``width`` bytes from each place of the joined texts on, equal where they are."""
+    letters = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8).astype(np.uint64) + np.uint64(1)
+    letters[np.cumsum([len(t) + 1 for t in texts]) - 1] = 0
+    grams = letters
+    for k in range(1, width):
+        grams = grams * _FACTOR + np.roll(letters, -k)
+    order = np.argsort(grams)
+    symbols = np.empty(len(grams), np.int64)
+    symbols[order] = np.cumsum(np.diff(grams[order], prepend=grams[order[0]]) != 0)
+    return symbols
 
 
 def first_holders(texts: list[bytes], docs: np.ndarray, length: int, shard_bytes: int = SHARD_BYTES) -> tuple[np.ndarray, np.ndarray]:
@@ -102,21 +142,14 @@ def first_holders(texts: list[bytes], docs: np.ndarray, length: int, shard_bytes
     """
     sizes = np.array([len(t) + 1 for t in texts])
     starts = np.cumsum(sizes) - sizes
-    letters = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8).astype(np.uint64) + np.uint64(1)
-    letters[starts + sizes - 1] = 0
     width = max(k for k in range(1, max(1, min(16, length // 2)) + 1) if length % k == 0)
-    grams = letters
-    for k in range(1, width):
-        grams = grams * _FACTOR + np.roll(letters, -k)
-    order = np.argsort(grams)
-    symbols = np.empty(len(grams), np.int64)
-    symbols[order] = np.cumsum(np.diff(grams[order], prepend=grams[order[0]]) != 0)
-
+    symbols = _symbols(texts, width)
     shards, at = [], 0
     for shard in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(starts // shard_bytes)) + 1):
         end = int(starts[shard[-1]] + sizes[shard[-1]])
         shards.append(SuffixOrder.of(symbols[at:end], width, length, at))
         at = end
+    del symbols
     if len(shards) == 1:  # an empty partner, so that the intervals come from the same refinement
         shards.append(SuffixOrder(np.zeros(0, np.int64), np.zeros(0, np.int64)))
     while len(shards) > 1:
