@@ -102,6 +102,29 @@ def trailing_mean(
     return joined.select(*df.columns, mean.cast("double").alias(out))
 
 
+def last_before(df: DataFrame, key: list[str], chunk: str, order: list[str], values: list[str]) -> DataFrame:
+    """Replace each of ``values`` by the latest non-null one in the rows before, per ``key``.
+
+    An as-of lookup: rows that ask have nulls in ``values``, rows that answer
+    do not. Rows are ordered by (``chunk``, *``order``); what a chunk does not
+    find in itself comes from the last values of earlier chunks. Rows with a
+    null key or chunk only see each other.
+    """
+    w = Window.partitionBy(*key, chunk).orderBy(*order)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    local = df.select(
+        "*",
+        *[F.last(v, ignorenulls=True).over(before).alias(f"_in_{v}") for v in values],
+        *[F.last(v, ignorenulls=True).over(whole).alias(f"_end_{v}") for v in values],
+    )
+    ends = local.groupBy(*key, chunk).agg(*[F.first(f"_end_{v}").alias(f"_end_{v}") for v in values])
+    earlier = Window.partitionBy(*key).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(*key, chunk, *[F.last(f"_end_{v}", ignorenulls=True).over(earlier).alias(f"_carry_{v}") for v in values])
+    found = {v: F.coalesce(f"_in_{v}", f"_carry_{v}").alias(v) for v in values}
+    return local.join(carried, [*key, chunk], "left").select(*[found.get(c, c) for c in df.columns])
+
+
 def count_changes(
     df: DataFrame,
     key: list[str],

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crease.operators.resolve import resolve_deliveries
-from crease.operators.sequence import prefix_sums, trailing_mean
+from crease.operators.sequence import last_before, prefix_sums, trailing_mean
 from crease.sources.tables import read_table
 
 # Matches in the recent-form window (this match and the four before it).
@@ -61,9 +61,54 @@ def rolling_batting_form(balls: DataFrame, matches: int = FORM_MATCHES) -> DataF
     return out.select("player_id", "match_id", "match_date", "match_runs", "form")
 
 
+def form_before_match(lineups: DataFrame, balls: DataFrame, matches: int = FORM_MATCHES) -> DataFrame:
+    """Batting and bowling form of everyone in a line-up, as it stood before the match.
+
+    One row per player and match of ``lineups``: the latest earlier match in
+    which the player batted, their mean runs up to it, and their mean wickets
+    up to the latest earlier match in which they bowled, both over at most
+    ``matches`` matches. Without such a match, or a date, the values are null.
+    """
+    r = resolve_deliveries(balls, ("striker", "bowler", "runs_scored", "bowler_wicket", "match_date"))
+    nothing = F.lit(None).cast("long")
+    roles = F.array(
+        F.struct(F.col("striker").alias("player_id"), F.coalesce("runs_scored", F.lit(0)).cast("long").alias("runs"), nothing.alias("wickets")),
+        F.struct(F.col("bowler").alias("player_id"), nothing.alias("runs"), F.coalesce("bowler_wicket", F.lit(0)).cast("long").alias("wickets")),
+    )
+    per = (
+        r.select("match_id", "match_date", F.explode(roles).alias("p"))
+        .groupBy("match_id", "p.player_id")
+        .agg(F.sum("p.runs").alias("runs"), F.sum("p.wickets").alias("wickets"), F.max("match_date").alias("_date"))
+        .withColumn("match_date", F.max("_date").over(Window.partitionBy("match_id")))
+        .where(F.col("player_id").isNotNull() & F.col("match_date").isNotNull())
+        .select("player_id", "match_id", "match_date", F.floor(F.col("match_date") / 100).alias("_month"), "runs", "wickets")
+    )
+
+    def form(value: str) -> DataFrame:
+        played = per.where(F.col(value).isNotNull())
+        return trailing_mean(played, ["player_id"], "_month", ["match_date", "match_id"], value, matches, "form")
+
+    place = ["player_id", "match_id", "match_date", "_month"]
+    batted = form("runs").select(*place, F.lit(1).alias("_kind"), F.struct("match_id", "form").alias("batting"))
+    bowled = form("wickets").select(*place, F.lit(1).alias("_kind"), F.col("form").alias("wickets_form"))
+    dates = r.groupBy("match_id").agg(F.max("match_date").alias("match_date"))
+    asked = lineups.select("match_id", "player_id").distinct().join(dates, "match_id", "left")
+    # Line-ups come before the performances of their own match, so they only find earlier ones.
+    asked = asked.select("player_id", "match_id", "match_date", F.floor(F.col("match_date") / 100).alias("_month"), F.lit(0).alias("_kind"))
+    rows = asked.unionByName(batted, allowMissingColumns=True).unionByName(bowled, allowMissingColumns=True)
+    found = last_before(rows, ["player_id"], "_month", ["match_date", "match_id", "_kind"], ["batting", "wickets_form"])
+    return found.where("_kind = 0").select(
+        "match_id", "player_id", F.col("batting.match_id").alias("last_match_id"), F.col("batting.form").alias("batting_form"), "wickets_form"
+    )
+
+
 def cumulative_career_runs_at(spark: SparkSession, root: str) -> DataFrame:
     return cumulative_career_runs(read_table(spark, root, "ball_by_ball"))
 
 
 def rolling_batting_form_at(spark: SparkSession, root: str) -> DataFrame:
     return rolling_batting_form(read_table(spark, root, "ball_by_ball"))
+
+
+def form_before_match_at(spark: SparkSession, root: str) -> DataFrame:
+    return form_before_match(read_table(spark, root, "player_match"), read_table(spark, root, "ball_by_ball"))

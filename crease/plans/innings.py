@@ -18,6 +18,8 @@ from crease.sources.tables import read_table
 
 # Balls in a full twenty-over innings, for the required run rate.
 BALLS_PER_INNINGS = 120
+# Wickets that end an innings.
+WICKETS_PER_INNINGS = 10
 
 # Delivery columns read by innings totals.
 INNINGS_COLUMNS = ("team_batting", "runs_scored", "extra_runs", "wides", "noballs", "out_type")
@@ -217,6 +219,35 @@ def partnerships(balls: DataFrame) -> DataFrame:
     ).select("match_id", "innings_no", "seq", "batter_1", "batter_2", "runs", "balls", "start_over", "end_over")
 
 
+def season_net_run_rate(balls: DataFrame) -> DataFrame:
+    """Net run rate of every team per season: runs an over scored less runs an over conceded.
+
+    Only matches with both regular innings between two known, different sides
+    count, in the largest season among their rows. A side that lost ten
+    wickets is charged all its overs.
+    """
+    r = resolve_deliveries(balls, (*INNINGS_COLUMNS, "season"))
+    faced = F.when(F.col("wickets") >= WICKETS_PER_INNINGS, BALLS_PER_INNINGS).otherwise(F.col("legal_balls"))
+    side = F.struct(F.col("team_batting").alias("team_id"), F.col("total_runs").alias("runs"), faced.alias("balls"))
+    seasons = r.groupBy("match_id").agg(F.max("season").alias("season"))
+    games = innings_totals(r).groupBy("match_id").agg(*[F.max(F.when(F.col("innings_no") == i, side)).alias(f"side_{i}") for i in (1, 2)])
+    games = games.where("side_1.team_id <> side_2.team_id").join(seasons.where("season IS NOT NULL"), "match_id")
+    both = F.array(F.struct(F.col("side_1").alias("own"), F.col("side_2").alias("other")), F.struct(F.col("side_2").alias("own"), F.col("side_1").alias("other")))
+    sums = (
+        games.select("season", F.explode(both).alias("g"))
+        .groupBy("season", F.col("g.own.team_id").alias("team_id"))
+        .agg(
+            F.count(F.lit(1)).alias("matches"),
+            F.sum("g.own.runs").alias("runs_for"),
+            F.sum("g.own.balls").alias("balls_for"),
+            F.sum("g.other.runs").alias("runs_against"),
+            F.sum("g.other.balls").alias("balls_against"),
+        )
+    )
+    gap = F.col("runs_for") * F.col("balls_against") - F.col("runs_against") * F.col("balls_for")
+    return sums.withColumn("net_run_rate", round_ratio(gap * 6, F.col("balls_for") * F.col("balls_against"), 3))
+
+
 def team_innings_totals_at(spark: SparkSession, root: str) -> DataFrame:
     return team_innings_totals(read_table(spark, root, "ball_by_ball"))
 
@@ -255,3 +286,7 @@ def dismissal_breakdown_at(spark: SparkSession, root: str) -> DataFrame:
 
 def partnerships_at(spark: SparkSession, root: str) -> DataFrame:
     return partnerships(read_table(spark, root, "ball_by_ball"))
+
+
+def season_net_run_rate_at(spark: SparkSession, root: str) -> DataFrame:
+    return season_net_run_rate(read_table(spark, root, "ball_by_ball"))
