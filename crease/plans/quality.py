@@ -14,6 +14,7 @@ from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, Stru
 
 from crease.functions.dates import parse_mdy_date
 from crease.operators.resolve import DELIVERY_KEY, distinct_copies, resolve_deliveries
+from crease.plans.innings import INNINGS_COLUMNS, innings_totals
 from crease.sources.tables import read_table
 from crease.sources.workspace import new_folder
 
@@ -307,6 +308,34 @@ def player_match_result_mismatch(player_match: DataFrame, matches: DataFrame) ->
     )
 
 
+def match_result_reconciliation(matches: DataFrame, balls: DataFrame, teams: DataFrame) -> DataFrame:
+    """Each match's recorded winner beside the side that its deliveries make the winner.
+
+    ``status`` says whether both agree, or why they cannot be compared. Equal
+    totals are left to the super over.
+    """
+    totals = innings_totals(resolve_deliveries(balls, INNINGS_COLUMNS))
+    score = F.struct(F.col("total_runs").alias("runs"), F.col("team_batting").alias("side"))
+    scores = totals.groupBy("match_id").agg(*[F.max(F.when(F.col("innings_no") == i, score)).alias(f"_{i}") for i in (1, 2)])
+    scores = scores.select(
+        "match_id",
+        F.col("_1.runs").alias("runs_1"),
+        F.col("_2.runs").alias("runs_2"),
+        F.expr("CASE WHEN _1.runs > _2.runs THEN _1.side WHEN _2.runs > _1.runs THEN _2.side END").alias("team_id"),
+    )
+    named = scores.join(teams.select("team_id", F.col("team_name").alias("scored_winner")), "team_id", "left")
+    status = (
+        F.when(F.col("match_winner").isNull(), "no winner recorded")
+        .when(F.col("runs_1").isNull() | F.col("runs_2").isNull(), "no score")
+        .when(F.col("runs_1") == F.col("runs_2"), "level")
+        .when(F.col("scored_winner").isNull(), "unknown side")
+        .when(F.col("match_winner") == F.col("scored_winner"), "agrees")
+        .otherwise("differs")
+    )
+    found = distinct_copies(matches.select("match_id", "match_winner")).join(named, "match_id", "left")
+    return found.select("match_id", "match_winner", "runs_1", "runs_2", "scored_winner", status.alias("status"))
+
+
 def resolve_deliveries_at(spark: SparkSession, root: str) -> DataFrame:
     """Write the resolved deliveries as a table in the shared folder, and read it back."""
     resolved = resolve_deliveries(read_table(spark, root, "ball_by_ball"))
@@ -344,3 +373,7 @@ def delivery_key_conflicts_at(spark: SparkSession, root: str) -> DataFrame:
 
 def player_match_result_mismatch_at(spark: SparkSession, root: str) -> DataFrame:
     return player_match_result_mismatch(read_table(spark, root, "player_match"), read_table(spark, root, "matches"))
+
+
+def match_result_reconciliation_at(spark: SparkSession, root: str) -> DataFrame:
+    return match_result_reconciliation(*(read_table(spark, root, t) for t in ("matches", "ball_by_ball", "teams")))
