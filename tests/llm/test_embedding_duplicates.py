@@ -3,7 +3,7 @@ import os
 import numpy as np
 import pytest
 
-from crease.llm.embedding_duplicates import similar_embeddings, similar_embeddings_at
+from crease.llm.embedding_duplicates import _cells, fitted_centres, similar_embeddings, similar_embeddings_at, unit
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 
@@ -48,6 +48,24 @@ def test_cells_and_blocks_miss_no_pair(spark, monkeypatch, length, cell_rows, bl
     assert {r.vec_id: tuple(r)[1:] for r in got.collect()} == brute_force(rows)
 
 
+def test_cells_do_not_multiply_vectors_of_all_directions():
+    rng = np.random.default_rng(9)
+    even = unit(rng.normal(size=(4000, 64)))
+    grouped = unit(np.repeat(even[:40], 100, axis=0) + 0.01 * rng.normal(size=(4000, 64)))
+    for vectors in (even, grouped):
+        centres = fitted_centres(vectors, 40, 0.98)
+        assert _cells(vectors, centres, 0.98)[1].sum() <= 2 * len(vectors)
+    assert len(centres) > 10
+
+
+def test_strips_connect_long_chains(spark, monkeypatch):
+    monkeypatch.setattr("crease.llm.embedding_duplicates.STRIP_ROWS", 7)
+    turns = np.random.default_rng(5).permutation(100) * 0.15
+    rows = [(k, [float(np.cos(a)), float(np.sin(a)), float(a)], 1) for k, a in enumerate(turns)]
+    got = similar_embeddings(spark.createDataFrame(rows, SCHEMA))
+    assert {r.vec_id: tuple(r)[1:] for r in got.collect()} == brute_force(rows)
+
+
 def test_empty_table(spark):
     assert similar_embeddings(spark.createDataFrame([], SCHEMA)).count() == 0
 
