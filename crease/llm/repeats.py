@@ -1,7 +1,9 @@
 """Removal of passages that repeat across documents, by merged suffix orders.
 
 A passage of ``length`` bytes belongs to the bucket that its smallest hashed
-16-byte piece (its anchor) names, so equal passages meet. Texts are cut into
+piece (its anchor) names, so equal passages meet. An anchor is about half as
+long as a passage: the more text there is, the more shorter pieces are found
+in several documents by chance. Texts are cut into
 snippets of neighbouring passages with one anchor; only those whose anchor is
 found in several documents go on. A bucket's snippets are indexed in shards of
 bounded size, each by its Burrows-Wheeler transform. Merging two transforms
@@ -34,7 +36,9 @@ def snippets(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     """Anchor, hash of the bytes, first and last passage start of each snippet of a text of ``length`` bytes or more."""
     eights = np.ndarray((len(text) - 7,), "<u8", text, strides=(1,))
     pieces = mixed(eights[:-8] * _FACTOR + (eights[8:] ^ (eights[8:] >> _HALF)) * np.uint64(0xD6E8FEB86659FD93))
-    low, width, reach = pieces, length - PIECE + 1, 1  # the smallest of ``width`` neighbours, from those of half as many
+    more = max(0, min(8, length // 2 - PIECE))  # an anchor is two pieces that overlap
+    low = mixed(pieces[:-more] * _FACTOR + pieces[more:]) if more else pieces
+    width, reach = length - PIECE - more + 1, 1  # the smallest of ``width`` neighbours, from those of half as many
     while reach < width:
         step = min(reach, width - reach)
         low = np.minimum(low[:-step], low[step:])
@@ -240,7 +244,7 @@ def _search(length: int):
         counts = np.bincount(owner, minlength=len(texts))
         row, at = _spread(counts[same], (np.cumsum(counts) - counts)[same])
         at = order[at]
-        useful = np.flatnonzero(holder[at] < _flat(table, "high")[row])
+        useful = np.flatnonzero(holder[at] < (_flat(table, "low") + _flat(table, "span"))[row])
         useful = useful[np.argsort(part[row[useful]], kind="stable")]
         row, at = row[useful], at[useful]
         parts, lists = _lists(part[row], {"content": _flat(table, "content")[row], "begin": begin[at], "end": end[at], "doc": holder[at]})
@@ -291,7 +295,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
         one = chosen[edges]
         text = [part.texts[r][a : b + length] for r, a, b in zip(part.row[one].tolist(), part.first[one].tolist(), part.last[one].tolist())]
         low, high = (f.reduceat(doc, edges) if len(edges) else doc for f in (np.minimum, np.maximum))
-        buckets, lists = _lists(mark[edges] >> 32, {"mark": mark[edges], "content": content[edges], "low": low, "high": high, "text": pa.array(text, pa.binary())})
+        buckets, lists = _lists(mark[edges] >> 32, {"mark": (mark[edges] & _PLACE).astype(np.uint32).view(np.int32), "content": content[edges], "low": low, "span": high - low, "text": pa.array(text, pa.binary())})
         return pa.table({"part": pa.array([table.column("part")[0].as_py()] * len(buckets) if len(buckets) else [], pa.int64()), "bucket": pa.array(buckets, pa.int64()), **lists})
 
     def remove(table: pa.Table, found: pa.Table) -> pa.Table:
@@ -326,7 +330,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     by_part = parts.groupBy("part")
     shared = by_part.applyInArrow(list_marks, "part long, bucket long, marks binary").groupBy("bucket").applyInArrow(_shared_marks, "part long, bucket long, marks binary")
     cut = by_part.cogroup(shared.groupBy("part")).applyInArrow(
-        cut_out, "part long, bucket long, mark array<long>, content array<long>, low array<long>, high array<long>, text array<binary>"
+        cut_out, "part long, bucket long, mark array<int>, content array<long>, low array<long>, span array<long>, text array<binary>"
     )
     found = cut.groupBy("bucket").applyInArrow(_search(length), "part long, content array<long>, begin array<long>, end array<long>, doc array<long>")
     return by_part.cogroup(found.groupBy("part")).applyInArrow(remove, f"`{id_col}` long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from crease.llm.repeats import drop_repeated_passages, drop_repeated_passages_at, first_holders
+from crease.llm.repeats import drop_repeated_passages, drop_repeated_passages_at, first_holders, snippets
 
 
 def brute_force(rows, length):
@@ -39,6 +39,13 @@ def test_merged_orders_find_the_first_holder(shard_bytes):
         assert got[start : start + len(want)].tolist() == want
 
 
+def test_short_phrases_in_common_bring_no_texts_together():
+    rng = random.Random(3)
+    texts = [rng.randbytes(200) + b"in the course of the" + rng.randbytes(200) for _ in range(200)]
+    anchors = [set(snippets(text, 50)[0].tolist()) for text in texts]
+    assert len(set().union(*anchors)) == sum(len(a) for a in anchors)
+
+
 def collected(found):
     return {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in found.collect()}
 
