@@ -39,8 +39,16 @@ def upsert_rows(
     Only the partitions ``changed`` touches are read and rewritten (a
     dynamic partition overwrite from a staging copy). Applying the same
     rows again leaves the table as it was, so a replayed micro-batch is
-    harmless.
+    harmless. ``changed`` is worked out once, however often it is read here.
     """
+    changed = changed.persist()
+    try:
+        _replace_rows(spark, changed, table, key, partitions, staging_root)
+    finally:
+        changed.unpersist()
+
+
+def _replace_rows(spark: SparkSession, changed: DataFrame, table: str, key: list[str], partitions: list[str], staging_root: str) -> None:
     # A handful of partition values per micro-batch.
     touched = [tuple(r) for r in changed.select(*partitions).distinct().collect()]
     if not touched:
@@ -56,7 +64,8 @@ def upsert_rows(
             cond = cond | one
         kept = existing.where(cond).select(*changed.columns).join(changed.select(*key), key, "left_anti")
         merged = kept.unionByName(changed)
-    with scratch_copy(merged, partitions, staging_root) as ready:
+    # One file for each partition, not one from every task: many small files take longer than their rows.
+    with scratch_copy(merged.repartition(*partitions), partitions, staging_root) as ready:
         (
             ready.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
