@@ -1,6 +1,6 @@
 """Live innings scores that take corrections into account.
 
-State per innings holds the latest version of each ball seen so far (an
+State per innings holds the distinct versions of each ball seen so far (an
 innings has a bounded number of balls), so a re-sent row changes nothing
 and a correction replaces its ball. After each micro-batch, every innings
 that received rows emits its recomputed score, which is upserted into a
@@ -13,11 +13,8 @@ that it corrects. For long histories, use the RocksDB state store
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crease.functions.measures import NOT_A_WICKET
 from crease.streaming.feeds import delivery_stream, upsert_rows, with_bucket
@@ -25,61 +22,34 @@ from crease.streaming.feeds import delivery_stream, upsert_rows, with_bucket
 # Columns kept per ball; a tie between versions arriving together is broken
 # on them in this order, largest first, nulls lowest.
 BALL_FIELDS = ("team_batting", "runs_scored", "extra_runs", "wides", "noballs", "out_type")
-STATE_SCHEMA = (
-    "balls array<struct<over_id: int, ball_id: int, ingested_at: timestamp_ntz, team_batting: bigint, "
-    "runs_scored: int, extra_runs: int, wides: int, noballs: int, out_type: string>>"
-)
-OUTPUT_SCHEMA = "match_id bigint, innings_no int, team_batting bigint, total_runs bigint, wickets bigint, legal_balls bigint"
 MATCH_BUCKETS = 16
 
 
-_INT_FIELDS = {"over_id", "ball_id", "team_batting", "runs_scored", "extra_runs", "wides", "noballs"}
-
-
-def _plain(name: str, v):
-    """A state-safe Python value: ints stay ints even when pandas made them floats."""
-    if v is None or (isinstance(v, float) and v != v) or v is pd.NaT:
-        return None
-    if name in _INT_FIELDS:
-        return int(v)
-    if name == "ingested_at":
-        return pd.Timestamp(v).to_pydatetime()
-    return v
-
-
-def _rank(row: tuple) -> tuple:
-    return tuple((v is not None and not (isinstance(v, float) and pd.isna(v)), v if v is not None else 0) for v in row)
-
-
-def _score(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    match_id, innings_no = key
-    cols = ["over_id", "ball_id", "ingested_at", *BALL_FIELDS]
-    known = pd.DataFrame([tuple(b) for b in state.get[0]], columns=cols) if state.exists else pd.DataFrame(columns=cols)
-    frames = [known] + [b[cols] for b in batches]
-    seen = pd.concat([f.astype(object) for f in frames if len(f)], ignore_index=True)
-    latest: dict[tuple, tuple] = {}
-    for raw in seen.itertuples(index=False, name=None):
-        rec = tuple(_plain(c, v) for c, v in zip(cols, raw))
-        ball = (rec[0], rec[1])
-        version = rec[2:]
-        if ball not in latest or _rank(version) > _rank(latest[ball]):
-            latest[ball] = version
-    state.update(([tuple(ball) + tuple(v) for ball, v in latest.items()],))
-    team = [v[1] for v in latest.values() if v[1] is not None]
-    runs = sum((v[2] or 0) + (v[3] or 0) for v in latest.values())
-    wickets = sum(1 for v in latest.values() if v[6] is not None and v[6] not in NOT_A_WICKET)
-    legal = sum(1 for v in latest.values() if (v[4] or 0) == 0 and (v[5] or 0) == 0)
-    yield pd.DataFrame(
-        [(match_id, innings_no, max(team) if team else None, runs, wickets, legal)],
-        columns=["match_id", "innings_no", "team_batting", "total_runs", "wickets", "legal_balls"],
-    )
+def _is_latest(version: Column, place: Column) -> Column:
+    """Whether the next of the sorted ``versions`` is of another ball."""
+    following = F.get("versions", place + 1)
+    same = version["over_id"].eqNullSafe(following["over_id"]) & version["ball_id"].eqNullSafe(following["ball_id"])
+    return (place + 1 == F.size("versions")) | ~same
+
+
+def _or_zero(value: Column) -> Column:
+    return F.coalesce(value, F.lit(0))
 
 
 def innings_score_updates(stream: DataFrame) -> DataFrame:
     """Updated (match_id, innings_no) scores after each micro-batch."""
-    rows = stream.select("match_id", "innings_no", "over_id", "ball_id", "ingested_at", *BALL_FIELDS)
-    return rows.groupBy("match_id", "innings_no").applyInPandasWithState(
-        _score, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+    seen = stream.groupBy("match_id", "innings_no").agg(
+        F.collect_set(F.struct("over_id", "ball_id", "ingested_at", *BALL_FIELDS)).alias("versions")
+    )
+    latest = seen.withColumn("versions", F.array_sort("versions")).withColumn("balls", F.filter("versions", _is_latest))
+    runs = F.transform("balls", lambda b: (_or_zero(b["runs_scored"]) + _or_zero(b["extra_runs"])).cast("long"))
+    return latest.select(
+        "match_id",
+        "innings_no",
+        F.array_max(F.transform("balls", lambda b: b["team_batting"])).cast("long").alias("team_batting"),
+        F.aggregate(runs, F.lit(0).cast("long"), lambda total, r: total + r).alias("total_runs"),
+        F.size(F.filter("balls", lambda b: b["out_type"].isNotNull() & ~b["out_type"].isin(*NOT_A_WICKET))).cast("long").alias("wickets"),
+        F.size(F.filter("balls", lambda b: (_or_zero(b["wides"]) == 0) & (_or_zero(b["noballs"]) == 0))).cast("long").alias("legal_balls"),
     )
 
 
