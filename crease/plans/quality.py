@@ -278,10 +278,14 @@ def namesake_players(players: DataFrame) -> DataFrame:
 def delivery_key_conflicts(balls: DataFrame) -> DataFrame:
     """Delivery keys sent in two or more distinct versions.
 
-    Rows are first counted per distinct version (a hash aggregate over all
-    columns), then versions are counted per key.
+    Rows are first counted per distinct version, then versions are counted
+    per key. 128 bits of hashes stand for the other columns of a version, so
+    that tasks hold a few numbers for each instead of a whole row.
     """
-    versions = balls.groupBy(*balls.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    # Each value comes with whether it is null, since hashes pass over nulls.
+    values = [c for name in balls.columns if name not in (*DELIVERY_KEY, "ingested_at") for c in (F.col(name).isNull(), F.col(name))]
+    rows = balls.select(*DELIVERY_KEY, "ingested_at", F.xxhash64(*values).alias("_h1"), F.xxhash64(F.lit(1), *values).alias("_h2"))
+    versions = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
     t = versions.groupBy(*DELIVERY_KEY).agg(
         F.count(F.lit(1)).alias("versions"),
         F.sum("_copies").cast("long").alias("copies"),
