@@ -9,12 +9,14 @@ probabilities in proportion to their weights.
 from __future__ import annotations
 
 import warnings
+from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
 from operator import and_
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from crease.llm.embedding_duplicates import spherical_kmeans, unit
 from crease.llm.samples import chosen
 from crease.llm.shingles import word_hashes
 from crease.sources.tables import read_table
-from crease.sources.workspace import new_folder
+from crease.sources.workspace import new_folder, scratch_copy
 
 DIMENSIONS = ("source", "lang", "topic")
 SIZE = 4096  # places of a profile
@@ -40,18 +42,47 @@ def word_profile(text: bytes | None) -> tuple[np.ndarray, int]:
 class Topics:
     """Centres of topics. Profiles are compared less the mean of their language, so that topics do not just repeat it."""
 
-    def __init__(self, sample: list[tuple[str | None, np.ndarray]], means: dict[str | None, np.ndarray], k: int):
-        self.centres = np.zeros((1, SIZE))
-        if sample:
-            self.centres = spherical_kmeans(unit(np.array([row - means[lang] for lang, row in sample])), k)
-        self.usual = {lang: self.centres @ mean for lang, mean in means.items()}
+    def __init__(self, centres: np.ndarray, means: dict[str | None, np.ndarray]):
+        self.centres = centres
+        self.usual = {lang: centres @ mean for lang, mean in means.items()}
 
-    def nearest(self, lang: str | None, profile: np.ndarray) -> str:
-        return f"topic{int((self.centres @ profile - self.usual[lang]).argmax())}"
+    def nearest(self, lang: str | None, profile: np.ndarray) -> int:
+        return int((self.centres @ profile - self.usual[lang]).argmax())
 
 
-def language_means(docs: DataFrame) -> dict[str | None, np.ndarray]:
-    """The mean profile of all texts with words, for each language of (text, lang)."""
+def _profiles(texts: DataFrame) -> DataFrame:
+    """(id, lang, at, share) of (id, lang, text): the places of each text's profile that are not 0, and what they hold."""
+
+    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_slices(batches):
+            at, share = [], []
+            for text in batch.column("text"):
+                row, n = word_profile(text.as_py())
+                filled = np.flatnonzero(row)
+                at.append(filled.astype(np.uint16).tobytes() if n else None)
+                share.append(row[filled].astype(np.float32).tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), batch.column("lang"), pa.array(at, pa.binary()), pa.array(share, pa.binary())], names=["id", "lang", "at", "share"]
+            )
+
+    return texts.mapInArrow(profile, "id long, lang string, at binary, share binary").where("at IS NOT NULL")
+
+
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str | None, np.ndarray, np.ndarray]]:
+    """Language, places and values of each profile."""
+    for batch in small_slices(batches, "share"):
+        for lang, at, share in zip(*(batch.column(c).to_pylist() for c in ("lang", "at", "share"))):
+            yield lang, np.frombuffer(at, np.uint16), np.frombuffer(share, np.float32).astype(float)
+
+
+def _whole(profile: tuple[str | None, np.ndarray, np.ndarray]) -> np.ndarray:
+    row = np.zeros(SIZE)
+    row[profile[1]] = profile[2]
+    return row
+
+
+def language_means(profiles: DataFrame) -> dict[str | None, np.ndarray]:
+    """The mean of all profiles of each language."""
 
     def rows_of(sums: dict[str | None, np.ndarray]) -> Iterator[pa.RecordBatch]:
         for lang, total in sums.items():
@@ -62,22 +93,18 @@ def language_means(docs: DataFrame) -> dict[str | None, np.ndarray]:
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str | None, np.ndarray] = {}
-        for batch in batches:
-            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
-                row, n = word_profile(text.as_py())
-                if not n:
-                    continue
-                if lang not in sums:
-                    if len(sums) >= 500:
-                        yield from rows_of(sums)
-                        sums = {}
-                    sums[lang] = np.zeros(SIZE + 1, np.int64)
-                # Whole numbers, whose sum is the same in any order. The last place counts the texts.
-                sums[lang][:SIZE] += np.rint(row * UNIT).astype(np.int64)
-                sums[lang][SIZE] += 1
+        for lang, at, share in _unpacked(batches):
+            if lang not in sums:
+                if len(sums) >= 500:
+                    yield from rows_of(sums)
+                    sums = {}
+                sums[lang] = np.zeros(SIZE + 1, np.int64)
+            # Whole numbers, whose sum is the same in any order. The last place counts the texts.
+            sums[lang][at] += np.rint(share * UNIT).astype(np.int64)
+            sums[lang][SIZE] += 1
         yield from rows_of(sums)
 
-    places = docs.select("lang", "text").mapInArrow(add, "lang string, at int, total long").groupBy("lang", "at").agg(F.sum("total").alias("total"))
+    places = profiles.mapInArrow(add, "lang string, at int, total long").groupBy("lang", "at").agg(F.sum("total").alias("total"))
     means = {}
     by_lang = places.groupBy("lang").agg(F.collect_list(F.struct("at", "total")).alias("places"))
     for r in by_lang.select("lang", "places.at", "places.total").collect():
@@ -87,19 +114,69 @@ def language_means(docs: DataFrame) -> dict[str | None, np.ndarray]:
     return means
 
 
-def find_topics(docs: DataFrame, k: int = 8, rows: int = 2000) -> Topics:
-    """``k`` topics of (doc_id, lang, text): language means over all texts, centres fitted on at most ``rows`` whole texts."""
-
-    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_slices(batches):
-            found = (word_profile(text.as_py()) for text in batch.column("text"))
-            packed = pa.array([row.astype(np.float32).tobytes() if n else None for row, n in found], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("lang"), packed], names=["id", "lang", "profile"])
+def _moved(profiles: DataFrame, topics: Topics, means: dict[str | None, np.ndarray]) -> np.ndarray:
+    """The centres of all profiles that are nearest to each of the present ones."""
+    centres, usual = topics.centres, topics.usual
 
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(centres.size, np.int64)
+        texts: Counter[tuple[int, str | None]] = Counter()
+        for batch in small_slices(batches, "share", 500_000):
+            at = np.frombuffer(b"".join(batch.column("at").to_pylist()), np.uint16)
+            share = np.frombuffer(b"".join(batch.column("share").to_pylist()), np.float32).astype(float)
+            sizes = pc.binary_length(batch.column("at")).to_numpy() // 2
+            langs = batch.column("lang").to_pylist()
+            close = np.stack([np.add.reduceat(centre[at] * share, np.cumsum(sizes) - sizes) for centre in centres], axis=1)
+            nearest = (close - np.array([usual[lang] for lang in langs])).argmax(axis=1)
+            sums += np.bincount(np.repeat(nearest, sizes) * SIZE + at, np.rint(share * UNIT), len(sums)).astype(np.int64)
+            texts.update(zip(nearest.tolist(), langs))
+        sums = sums.reshape(centres.shape)
+        topic, at = np.nonzero(sums)
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array([*topic.tolist(), *(t for t, _ in texts)], pa.int32()),
+                pa.array([None] * len(at) + [lang for _, lang in texts], pa.string()),
+                pa.array([*at.tolist(), *[SIZE] * len(texts)], pa.int32()),
+                pa.array([*sums[topic, at].tolist(), *texts.values()], pa.int64()),
+            ],
+            names=["topic", "lang", "at", "total"],
+        )
+
+    found = profiles.mapInArrow(add, "topic int, lang string, at int, total long").groupBy("topic", "lang", "at").agg(F.sum("total").alias("total"))
+    by_topic = found.groupBy("topic").agg(F.collect_list(F.struct("lang", "at", "total")).alias("places"))
+    moved = topics.centres.copy()
+    for r in by_topic.select("topic", "places.lang", "places.at", "places.total").collect():
+        at, total = np.array(r["at"]), np.array(r["total"], float)
+        row = np.zeros(SIZE)
+        row[at[at < SIZE]] = total[at < SIZE] / UNIT
+        for k in np.flatnonzero(at == SIZE):
+            row -= total[k] * means[r["lang"][k]]
+        # Texts that only have what is usual in their language do not move a centre.
+        if np.abs(row).max() > 1e-6 * total[at == SIZE].sum():
+            moved[r["topic"]] = unit(row[None])[0]
+    return moved
+
+
+def find_topics(docs: DataFrame, k: int = 8, rows: int = 2000, rounds: int = 10) -> Topics:
+    """``k`` topics of all texts of (doc_id, lang, text), by k-means on their profiles.
+
+    The centres start from those of at most ``rows`` texts. Each of up to
+    ``rounds`` passes then moves them to the middle of all texts nearest to
+    them, until they stay where they are.
+    """
     texts = docs.where(F.octet_length("text") > 0).select(F.col("doc_id").alias("id"), "lang", "text")
-    profiled = chosen(texts, rows).mapInArrow(profile, "id long, lang string, profile binary").where("profile is not null")
-    sample = sorted(profiled.limit(rows).collect(), key=lambda r: (str(r.id), r.profile, str(r.lang)))
-    return Topics([(r.lang, np.frombuffer(r.profile, np.float32)) for r in sample], language_means(texts), k)
+    with scratch_copy(_profiles(texts), []) as profiles:
+        means = language_means(profiles)
+        first = sorted(chosen(profiles, rows).limit(rows).collect(), key=lambda r: (str(r.id), r.at, r.share, str(r.lang)))
+        if not first:
+            return Topics(np.zeros((1, SIZE)), means)
+        start = pa.RecordBatch.from_pylist([r.asDict() for r in first], pa.schema({"lang": pa.string(), "at": pa.binary(), "share": pa.binary()}))
+        topics = Topics(spherical_kmeans(unit(np.array([_whole(p) - means[p[0]] for p in _unpacked([start])])), k), means)
+        for _ in range(rounds):
+            before, topics = topics, Topics(_moved(profiles, topics, means), means)
+            if np.abs(topics.centres - before.centres).max() < 1e-4:
+                break
+    return topics
 
 
 def measured(docs: DataFrame, topics: Topics) -> DataFrame:
@@ -110,7 +187,7 @@ def measured(docs: DataFrame, topics: Topics) -> DataFrame:
             topic, sizes = [], []
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
                 row, n = word_profile(text.as_py())
-                topic.append(topics.nearest(lang, row) if n else None)
+                topic.append(f"topic{topics.nearest(lang, row)}" if n else None)
                 sizes.append(n)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:3], pa.array(topic, pa.string()), pa.array(sizes, pa.int64())],

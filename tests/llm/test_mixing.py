@@ -73,6 +73,19 @@ def test_topics_know_the_mean_of_every_language(spark):
     assert np.allclose(topics.usual["nl"], topics.centres @ mean, atol=1e-5)
 
 
+def test_topics_are_the_middle_of_all_texts(spark):
+    themes = ["ball bat run pitch", "flour egg oven salt", "ship sail wind port", "court law judge case"]
+    rng = np.random.default_rng(5)
+    texts = [f"{themes[k % 4]} {' '.join(f'word{w}' for w in rng.integers(0, 40, 6))}" for k in range(1200)]
+    docs = spark.createDataFrame([(k, t, "a", "en") for k, t in enumerate(texts)], SCHEMA).withColumn("text", F.col("text").cast("binary"))
+    topics = find_topics(docs, k=4, rows=30)
+    profiles = np.array([word_profile(t.encode())[0] for t in texts])
+    nearest = np.array([topics.nearest("en", row) for row in profiles])
+    for k, centre in enumerate(topics.centres):
+        middle = (profiles - profiles.mean(axis=0))[nearest == k].sum(axis=0)
+        assert centre @ middle / np.linalg.norm(middle) == pytest.approx(1, abs=1e-4)
+
+
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 def test_expected_margins_follow_their_targets(spark, data_dir, tables):
     root = os.path.join(data_dir, tables)
