@@ -36,19 +36,17 @@ def upsert_rows(
 ) -> None:
     """Replace rows of ``table`` that share a key with ``changed``; insert the rest.
 
-    Only the partitions ``changed`` touches are read and rewritten (a
-    dynamic partition overwrite from a staging copy). Applying the same
-    rows again leaves the table as it was, so a replayed micro-batch is
-    harmless. ``changed`` is worked out once, however often it is read here.
+    Only the partitions ``changed`` touches are read and rewritten. Their new
+    files replace the old ones when all are written, so the table may be read
+    meanwhile. Applying the same rows again leaves the table as it was, so a
+    replayed micro-batch is harmless. ``changed`` is worked out once, into a
+    copy under ``staging_root``: it may stand for a whole micro-batch and its state.
     """
-    changed = changed.persist()
-    try:
-        _replace_rows(spark, changed, table, key, partitions, staging_root)
-    finally:
-        changed.unpersist()
+    with scratch_copy(changed, [], staging_root) as ready:
+        _replace_rows(spark, ready, table, key, partitions)
 
 
-def _replace_rows(spark: SparkSession, changed: DataFrame, table: str, key: list[str], partitions: list[str], staging_root: str) -> None:
+def _replace_rows(spark: SparkSession, changed: DataFrame, table: str, key: list[str], partitions: list[str]) -> None:
     # A handful of partition values per micro-batch.
     touched = [tuple(r) for r in changed.select(*partitions).distinct().collect()]
     if not touched:
@@ -65,10 +63,10 @@ def _replace_rows(spark: SparkSession, changed: DataFrame, table: str, key: list
         kept = existing.where(cond).select(*changed.columns).join(changed.select(*key), key, "left_anti")
         merged = kept.unionByName(changed)
     # One file for each partition, not one from every task: many small files take longer than their rows.
-    with scratch_copy(merged.repartition(*partitions), partitions, staging_root) as ready:
-        (
-            ready.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partitions)
-            .parquet(table)
-        )
+    (
+        merged.repartition(len(touched), *partitions)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partitions)
+        .parquet(table)
+    )
