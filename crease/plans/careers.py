@@ -215,7 +215,9 @@ def age_band_batting(balls: DataFrame, player_match: DataFrame) -> DataFrame:
         .groupBy("match_id", "striker")
         .agg(F.sum("runs_scored").alias("runs"), F.count_if(not_a_wide()).alias("balls"))
     )
-    banded = per_match.join(ages, ["match_id", "striker"]).withColumn(
+    # Line-ups grow with the matches. Spark takes a few of their columns for a
+    # small table and would send every task all of them, so both sides are sorted.
+    banded = per_match.join(ages.hint("merge"), ["match_id", "striker"]).withColumn(
         "age_band", (F.floor(F.col("age") / 5) * 5).cast("int")
     )
     t = banded.groupBy("age_band").agg(F.sum("runs").alias("runs"), F.sum("balls").alias("balls"))

@@ -62,6 +62,19 @@ def test_deliveries_are_read_once(spark, small, analysis):
     assert _plan(analysis(spark, small)).count("ball_by_ball.parquet") == 1
 
 
+def test_age_bands_do_not_send_all_line_ups_to_every_task(spark, tmp_path):
+    balls = spark.createDataFrame(
+        [(1, 1, 1, 1, "2020-01-01", 7, 4, 0)],
+        "match_id long, innings_no int, over_id int, ball_id int, ingested_at string, striker long, runs_scored int, wides int",
+    )
+    lineups = spark.createDataFrame([(1, 7, 23)], "match_id long, player_id long, age_as_on_match int")
+    # Spark knows the size of files, and would take this one for small.
+    lineups.write.parquet(f"{tmp_path}/player_match.parquet")
+    bands = careers.age_band_batting(balls, spark.read.parquet(f"{tmp_path}/player_match.parquet"))
+    assert "Broadcast" not in _plan(bands)
+    assert [tuple(r) for r in bands.collect()] == [(20, 4, 1, 400.0)]
+
+
 def test_building_an_analysis_runs_no_job(spark, small):
     sc = spark.sparkContext
     # Read the inputs first (schema discovery may list files).
